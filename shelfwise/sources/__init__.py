@@ -13,4 +13,5 @@ from shelfwise.sources.tables import (
     register_views,
     storage_zone,
     zone_path,
+    dataset_zone,
 )

@@ -116,3 +116,16 @@ def storage_zone(spark: SparkSession) -> str:
 
 def zone_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([storage_zone(spark), *parts])
+
+
+def dataset_zone(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A folder in the storage zone reserved for the data in ``data_dir``.
+
+    Jobs over different input folders never overwrite each other's outputs.
+    """
+    import hashlib
+
+    clean = data_dir.rstrip("/")
+    tag = clean.rsplit("/", 1)[-1] or "data"
+    digest = hashlib.sha1(clean.encode()).hexdigest()[:10]
+    return zone_path(spark, "shelfwise", f"{tag}-{digest}", *parts)
