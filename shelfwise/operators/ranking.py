@@ -34,10 +34,10 @@ _DIRECTIONS = {
     "desc_nulls_first": lambda c: F.col(c).desc_nulls_first(),
 }
 
-_PID, _RN, _RK, _DR = "_slice", "_rn_local", "_rank_local", "_dense_local"
+_PID, _RN, _RK, _DR, _CS = "_slice", "_rn_local", "_rank_local", "_dense_local", "_cum_local"
 
 
-def _local_numbering(group_cols: list[str], order_cols: list[str]):
+def _local_numbering(group_cols: list[str], order_cols: list[str], weight_col: str | None):
     """Per-slice numbering function for ``mapInPandas``.
 
     Everything it needs is defined inside it, so executors need only numpy and pandas.
@@ -68,6 +68,7 @@ def _local_numbering(group_cols: list[str], order_cols: list[str]):
     def number(batches):
         carry_group = carry_order = None
         carry_rn = carry_rank = carry_dense = 0
+        carry_cum = 0.0
         for pdf in batches:
             m = len(pdf)
             if m == 0:
@@ -91,6 +92,15 @@ def _local_numbering(group_cols: list[str], order_cols: list[str]):
             out[_RN] = rn.astype("int64")
             out[_RK] = rank.astype("int64")
             out[_DR] = dense.astype("int64")
+            if weight_col is not None:
+                w = pdf[weight_col].fillna(0).to_numpy(dtype="float64")
+                csum = np.cumsum(w)
+                at_start = np.where(start >= 0, csum[np.maximum(start, 0)] - w[np.maximum(start, 0)], 0.0)
+                cum = np.where(start >= 0, csum - at_start, carry_cum + csum)
+                out[_CS] = cum
+                carry_cum = float(cum[-1])
+            else:
+                out[_CS] = 0.0
             carry_rn, carry_rank, carry_dense = int(rn[-1]), int(rank[-1]), int(dense[-1])
             last = pdf.iloc[-1]
             carry_group = tuple(last[c] for c in group_cols) if group_cols else ()
@@ -101,13 +111,16 @@ def _local_numbering(group_cols: list[str], order_cols: list[str]):
 
 def rank_within(df: DataFrame, group_cols: list[str], order: list[tuple[str, str]], *,
                 row_number: str | None = None, rank: str | None = None,
-                dense_rank: str | None = None, num_partitions: int | None = None) -> DataFrame:
-    """Add row number, rank (with gaps) and/or dense rank within groups.
+                dense_rank: str | None = None, running_sum: tuple[str, str] | None = None,
+                num_partitions: int | None = None) -> DataFrame:
+    """Add row number, rank (with gaps), dense rank and/or a running sum within groups.
 
     ``order`` lists (column, direction) pairs, direction one of ``asc``, ``desc``,
     ``asc_nulls_last``, ``desc_nulls_first`` and so on (``asc`` puts nulls first and
     ``desc`` puts them last, as Spark does). Null group keys form a group of their own.
     The numbers equal those of the window functions over ``partitionBy(group_cols)``.
+    ``running_sum=(weight, name)`` adds the sum of ``weight`` over the group's rows up to
+    and including this one in that order (a ROWS frame; weights are added as doubles).
     """
     order_cols = [c for c, _ in order]
     sort_exprs = [F.col(g).asc_nulls_first() for g in group_cols] + \
@@ -118,11 +131,14 @@ def rank_within(df: DataFrame, group_cols: list[str], order: list[tuple[str, str
               .withColumn(_PID, F.spark_partition_id()))
     schema = T.StructType(sliced.schema.fields + [
         T.StructField(_RN, T.LongType()), T.StructField(_RK, T.LongType()),
-        T.StructField(_DR, T.LongType())])
-    local = sliced.mapInPandas(_local_numbering(group_cols, order_cols), schema)
+        T.StructField(_DR, T.LongType()), T.StructField(_CS, T.DoubleType())])
+    weight = running_sum[0] if running_sum else None
+    local = sliced.mapInPandas(_local_numbering(group_cols, order_cols, weight), schema)
 
     per_slice = local.groupBy(_PID, *group_cols).agg(
-        F.max(_RN).alias("_rows"), F.max(_DR).alias("_keys"))
+        F.max(_RN).alias("_rows"), F.max(_DR).alias("_keys"),
+        (F.sum(F.coalesce(F.col(weight).cast("double"), F.lit(0.0))) if weight else F.lit(0.0))
+        .alias("_weight"))
     before = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = per_slice.select(
@@ -130,6 +146,7 @@ def rank_within(df: DataFrame, group_cols: list[str], order: list[tuple[str, str
         *[F.col(g).alias(f"_o_{g}") for g in group_cols],
         F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_row_offset"),
         F.coalesce(F.sum("_keys").over(before), F.lit(0)).alias("_key_offset"),
+        F.coalesce(F.sum("_weight").over(before), F.lit(0.0)).alias("_weight_offset"),
     )
     cond = F.col(_PID) == F.col("_o_slice")
     for g in group_cols:
@@ -142,4 +159,6 @@ def rank_within(df: DataFrame, group_cols: list[str], order: list[tuple[str, str
         adds[rank] = (F.col(_RK) + F.col("_row_offset")).cast("int")
     if dense_rank:
         adds[dense_rank] = (F.col(_DR) + F.col("_key_offset")).cast("int")
+    if running_sum:
+        adds[running_sum[1]] = F.col(_CS) + F.col("_weight_offset")
     return joined.withColumns(adds).select(*df.columns, *adds.keys())

@@ -1,0 +1,37 @@
+WITH reg AS (
+    SELECT store, dept, store_type, store_size, CASE WHEN is_holiday THEN 1.0 ELSE 0.0 END AS is_holiday_num,
+           year AS sales_year, month AS sales_month, week_of_year, temperature, fuel_price,
+           markdown1, markdown2, markdown3, markdown4, markdown5, cpi, unemployment, weekly_sales
+    FROM e WHERE weekly_sales IS NOT NULL AND weekly_sales >= 0
+), med AS (
+    SELECT quantile_disc(store, 0.5) AS store, quantile_disc(dept, 0.5) AS dept,
+           quantile_disc(store_size, 0.5) AS store_size, quantile_disc(sales_year, 0.5) AS sales_year,
+           quantile_disc(sales_month, 0.5) AS sales_month, quantile_disc(week_of_year, 0.5) AS week_of_year,
+           quantile_disc(temperature, 0.5) AS temperature, quantile_disc(fuel_price, 0.5) AS fuel_price,
+           quantile_disc(markdown1, 0.5) AS markdown1, quantile_disc(markdown2, 0.5) AS markdown2,
+           quantile_disc(markdown3, 0.5) AS markdown3, quantile_disc(markdown4, 0.5) AS markdown4,
+           quantile_disc(markdown5, 0.5) AS markdown5, quantile_disc(cpi, 0.5) AS cpi,
+           quantile_disc(unemployment, 0.5) AS unemployment
+    FROM reg
+), counts AS (
+    SELECT store_type, COUNT(*) AS rows FROM reg GROUP BY store_type
+), indexed AS (
+    SELECT store_type,
+           ROW_NUMBER() OVER (ORDER BY store_type IS NULL, rows DESC, store_type) - 1 AS type_index,
+           COUNT(store_type) OVER () AS labels
+    FROM counts
+), types AS (
+    SELECT store_type,
+           list_transform(range(labels), lambda i: CASE WHEN i = type_index THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS type_vector
+    FROM indexed
+)
+SELECT r.store, r.dept, r.week_of_year, r.weekly_sales,
+       [CAST(COALESCE(r.store, m.store) AS DOUBLE), CAST(COALESCE(r.dept, m.dept) AS DOUBLE),
+        CAST(COALESCE(r.store_size, m.store_size) AS DOUBLE), CAST(r.is_holiday_num AS DOUBLE),
+        CAST(COALESCE(r.sales_year, m.sales_year) AS DOUBLE), CAST(COALESCE(r.sales_month, m.sales_month) AS DOUBLE),
+        CAST(COALESCE(r.week_of_year, m.week_of_year) AS DOUBLE), COALESCE(r.temperature, m.temperature),
+        COALESCE(r.fuel_price, m.fuel_price), COALESCE(r.markdown1, m.markdown1), COALESCE(r.markdown2, m.markdown2),
+        COALESCE(r.markdown3, m.markdown3), COALESCE(r.markdown4, m.markdown4), COALESCE(r.markdown5, m.markdown5),
+        COALESCE(r.cpi, m.cpi), COALESCE(r.unemployment, m.unemployment)] || t.type_vector AS features
+FROM reg r CROSS JOIN med m
+LEFT JOIN types t ON r.store_type IS NOT DISTINCT FROM t.store_type
