@@ -14,4 +14,5 @@ from shelfwise.sources.tables import (
     storage_zone,
     zone_path,
     dataset_zone,
+    table_path,
 )
