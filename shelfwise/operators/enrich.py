@@ -9,10 +9,11 @@ Plan shape. The fact table is shuffled once, on (store, week_date, is_holiday):
 1. the distinct context keys of the lines are collected (a map-side aggregate, so only
    one small row per store-week crosses the network) and joined with the context and the
    store attributes; this side is about the size of the context table;
-2. the lines are joined to that per-key table, which hash-partitions them on the keys;
-3. identical lines are dropped after the join. The key columns are a subset of the line
-   columns, so the join's partitioning already groups copies together and the de-duplication
-   needs no second shuffle.
+2. the lines are hash-partitioned on the keys, and identical lines are dropped inside
+   those partitions: the keys are a subset of the line columns, so copies of a line
+   always meet in one partition and the de-duplication needs no shuffle of its own;
+3. the join to the per-key table reuses that partitioning, so the lines are not moved
+   again.
 
 A store with a large share of the rows does not make a hot partition: its lines still
 spread over its weeks, and the join key includes the week.
@@ -76,17 +77,16 @@ def context_for_keys(keys: DataFrame, context: DataFrame, stores: DataFrame) ->
 def enrich_rows(rows: DataFrame, context: DataFrame, stores: DataFrame,
                 fill: float | None = 0.0, dedupe: bool = False) -> DataFrame:
     """Attach context, store attributes, calendar parts and markdown total to rows keyed by
-    (store, week_date, is_holiday), optionally dropping identical rows.
+    (store, week_date, is_holiday), optionally dropping identical rows first.
 
-    Everything the join adds depends only on the key, so rows identical after the join are
-    exactly the rows that were identical before it. De-duplicating the joined rows as a
-    whole keeps the step a plain hash aggregate with no second shuffle.
+    With ``dedupe`` the rows are partitioned on the keys once; both the de-duplication
+    and the join run on that partitioning.
     """
     keys = rows.select(*CONTEXT_KEYS).distinct()
     per_key = context_for_keys(keys, context, stores)
-    joined = rows.join(per_key, CONTEXT_KEYS, "left")
     if dedupe:
-        joined = joined.dropDuplicates()
+        rows = rows.repartition(*CONTEXT_KEYS).dropDuplicates()
+    joined = rows.join(per_key, CONTEXT_KEYS, "left")
     out = add_markdown_total(add_calendar(joined))
     return fill_context(out, fill)
 

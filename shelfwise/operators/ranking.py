@@ -10,20 +10,28 @@ a third of all stores.
 1. the rows are range-partitioned on (group, order keys), so Spark samples the keys and
    cuts them into balanced, sorted slices; a large group spans many slices, and rows
    with equal (group, key) always fall in the same slice;
-2. each slice is numbered in one streaming pass (``mapInPandas``, carrying the last row's
-   state across Arrow batches), giving ranks local to the slice;
+2. each slice is numbered by ordinary window functions partitioned by (slice, group),
+   which keeps the work in the JVM; a slice is a bounded share of the rows, so no task
+   holds more than one slice's worth of a group;
 3. per slice and group, the row and distinct-key counts form a small table (at most one
    row per slice plus one per group); a window over it gives each slice's offsets;
 4. local numbers plus offsets are the global row number, rank and dense rank.
+
+Steps 2 and 3 both read the slices, so the slicing is pinned first: Spark would
+otherwise be free to sample the range bounds twice and cut the rows differently for the
+two readers. The slices are checkpointed to the cluster's checkpoint folder (or, when the
+session names none, written to the storage zone); that also cuts the lineage, so a lost
+executor recomputes from the saved slices.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from shelfwise.sources.tables import zone_path
 
 _DIRECTIONS = {
     "asc": lambda c: F.col(c).asc_nulls_first(),
@@ -37,76 +45,18 @@ _DIRECTIONS = {
 _PID, _RN, _RK, _DR, _CS = "_slice", "_rn_local", "_rank_local", "_dense_local", "_cum_local"
 
 
-def _local_numbering(group_cols: list[str], order_cols: list[str], weight_col: str | None):
-    """Per-slice numbering function for ``mapInPandas``.
-
-    Everything it needs is defined inside it, so executors need only numpy and pandas.
-    """
-    import numpy as np
-
-    def _same_as_previous(frame: pd.DataFrame, carry: tuple | None) -> np.ndarray:
-        """For each row, whether it equals the row before it (nulls equal to nulls); the first
-        row is compared with ``carry``, the last row of the previous batch."""
-        m = len(frame)
-        same = np.ones(m, dtype=bool)
-        for k, name in enumerate(frame.columns):
-            cur = frame[name].reset_index(drop=True)
-            prev = cur.shift(1)
-            cur_na = cur.isna().to_numpy()
-            prev_na = prev.isna().to_numpy()
-            eq = (cur.to_numpy(dtype=object) == prev.to_numpy(dtype=object))
-            col_same = np.where(cur_na | prev_na, cur_na & prev_na, eq)
-            if carry is None:
-                col_same[0] = False
-            else:
-                c = carry[k]
-                c_na = c is None or (isinstance(c, float) and np.isnan(c))
-                col_same[0] = (c_na and cur_na[0]) or (not c_na and not cur_na[0] and c == cur.iloc[0])
-            same &= col_same.astype(bool)
-        return same
-
-    def number(batches):
-        carry_group = carry_order = None
-        carry_rn = carry_rank = carry_dense = 0
-        carry_cum = 0.0
-        for pdf in batches:
-            m = len(pdf)
-            if m == 0:
-                continue
-            same_group = _same_as_previous(pdf[group_cols], carry_group) if group_cols \
-                else np.ones(m, dtype=bool)
-            if carry_group is None and not group_cols and carry_order is None:
-                same_group[0] = False
-            same_order = _same_as_previous(pdf[order_cols], carry_order)
-            new_group = ~same_group
-            new_key = new_group | ~same_order
-            pos = np.arange(m)
-            start = np.maximum.accumulate(np.where(new_group, pos, -1))
-            rn = np.where(start >= 0, pos - start + 1, carry_rn + pos + 1)
-            key_cum = np.cumsum(new_key)
-            dense = np.where(start >= 0, key_cum - key_cum[np.maximum(start, 0)] + 1,
-                             carry_dense + key_cum)
-            kstart = np.maximum.accumulate(np.where(new_key, pos, -1))
-            rank = np.where(kstart >= 0, rn[np.maximum(kstart, 0)], carry_rank)
-            out = pdf.copy()
-            out[_RN] = rn.astype("int64")
-            out[_RK] = rank.astype("int64")
-            out[_DR] = dense.astype("int64")
-            if weight_col is not None:
-                w = pdf[weight_col].fillna(0).to_numpy(dtype="float64")
-                csum = np.cumsum(w)
-                at_start = np.where(start >= 0, csum[np.maximum(start, 0)] - w[np.maximum(start, 0)], 0.0)
-                cum = np.where(start >= 0, csum - at_start, carry_cum + csum)
-                out[_CS] = cum
-                carry_cum = float(cum[-1])
-            else:
-                out[_CS] = 0.0
-            carry_rn, carry_rank, carry_dense = int(rn[-1]), int(rank[-1]), int(dense[-1])
-            last = pdf.iloc[-1]
-            carry_group = tuple(last[c] for c in group_cols) if group_cols else ()
-            carry_order = tuple(last[c] for c in order_cols)
-            yield out
-    return number
+def _pin(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once so that every reader sees the same rows."""
+    spark = df.sparkSession
+    try:
+        has_dir = spark.sparkContext.getCheckpointDir() is not None
+    except Exception:
+        has_dir = False
+    if has_dir:
+        return df.checkpoint(eager=True)
+    path = zone_path(spark, "shelfwise", "slices", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def rank_within(df: DataFrame, group_cols: list[str], order: list[tuple[str, str]], *,
@@ -122,18 +72,21 @@ def rank_within(df: DataFrame, group_cols: list[str], order: list[tuple[str, str
     ``running_sum=(weight, name)`` adds the sum of ``weight`` over the group's rows up to
     and including this one in that order (a ROWS frame; weights are added as doubles).
     """
-    order_cols = [c for c, _ in order]
     sort_exprs = [F.col(g).asc_nulls_first() for g in group_cols] + \
         [_DIRECTIONS[d](c) for c, d in order]
+    order_exprs = [_DIRECTIONS[d](c) for c, d in order]
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = (df.repartitionByRange(n, *sort_exprs)
-              .sortWithinPartitions(*sort_exprs)
-              .withColumn(_PID, F.spark_partition_id()))
-    schema = T.StructType(sliced.schema.fields + [
-        T.StructField(_RN, T.LongType()), T.StructField(_RK, T.LongType()),
-        T.StructField(_DR, T.LongType()), T.StructField(_CS, T.DoubleType())])
+    sliced = _pin(df.repartitionByRange(n, *sort_exprs).withColumn(_PID, F.spark_partition_id()))
+    in_slice = Window.partitionBy(_PID, *group_cols).orderBy(*order_exprs)
     weight = running_sum[0] if running_sum else None
-    local = sliced.mapInPandas(_local_numbering(group_cols, order_cols, weight), schema)
+    local = sliced.withColumns({
+        _RN: F.row_number().over(in_slice),
+        _RK: F.rank().over(in_slice),
+        _DR: F.dense_rank().over(in_slice),
+        _CS: (F.sum(F.coalesce(F.col(weight).cast("double"), F.lit(0.0))).over(
+            in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            if weight else F.lit(0.0)),
+    })
 
     per_slice = local.groupBy(_PID, *group_cols).agg(
         F.max(_RN).alias("_rows"), F.max(_DR).alias("_keys"),
