@@ -73,18 +73,27 @@ def approx_medians(rows: DataFrame, cols: list[str], relative_error: float = 0.0
     return one.select(F.inline(F.array(*entries)))
 
 
-def lower_median(rows: DataFrame, col: str) -> float | None:
+def lower_median(rows: DataFrame, col: str, accuracy: int = 100000) -> float | None:
     """Exact lower middle of a column's non-null values (the middle one for an odd count).
 
-    Distinct values are counted (a map-side-combined aggregate), sorted across the cluster
-    and summed cumulatively (``rank_within``); the answer is the first value whose
-    cumulative count reaches half. Only two numbers come back to the driver.
+    A ``percentile_approx`` guess is checked with two counts: when fewer than ``k`` values
+    lie below it and at least ``k`` lie at or below it (``k`` the lower middle rank), it
+    is the exact answer. That holds almost always for columns with repeated values. Other
+    columns take the exact path: distinct values are counted, sorted across the cluster and
+    summed cumulatively (``rank_within``), and the first value whose cumulative count
+    reaches ``k`` is the answer. Only a few numbers come back to the driver either way.
     """
-    counts = rows.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
-    n = counts.agg(F.sum("_c")).first()[0]
+    x = F.col(col)
+    first = rows.agg(F.count(x).alias("n"),
+                     F.percentile_approx(x.cast("double"), 0.5, accuracy).alias("guess")).first()
+    n, guess = first["n"], first["guess"]
     if not n:
         return None
     k = (n + 1) // 2
+    below, upto = rows.agg(F.count_if(x < guess), F.count_if(x <= guess)).first()
+    if below < k <= upto:
+        return float(guess)
+    counts = rows.where(x.isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
     cum = rank_within(counts, [], [(col, "asc")], running_sum=("_c", "_cum"))
     value = cum.where(F.col("_cum") >= k).agg(F.min(col)).first()[0]
     return None if value is None else float(value)

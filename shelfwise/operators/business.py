@@ -68,13 +68,10 @@ def store_segments(e: DataFrame, tiles: int = 4, top_n: int = 5) -> DataFrame:
         r2(money_mean("cents", "n")).alias("avg_weekly_sales"),
         r4(ratio(money("cents"), "store_size")).alias("sales_per_size"),
     )
-    type_sizes = stats.groupBy(F.col("store_type").alias("_type")).agg(
-        F.count("*").alias("_stores"))
     ranked = rank_within(stats, ["store_type"], [("total_sales", "desc"), ("store", "asc")],
-                         row_number="_pos")
+                         row_number="_pos", group_size="_stores")
     ranked = rank_within(ranked, ["store_type"], [("sales_per_size", "desc_nulls_last")],
                          dense_rank="efficiency_rank_in_type")
-    ranked = ranked.join(type_sizes, F.col("store_type").eqNullSafe(F.col("_type")))
     q = F.floor(F.col("_stores") / tiles)
     r = F.col("_stores") % tiles
     big = r * (q + 1)
@@ -208,18 +205,20 @@ def economic_conditions(e: DataFrame, min_records: int = 1000) -> DataFrame:
     type's mean over all its rows. Cells with fewer than ``min_records`` rows are dropped
     after the type means are taken; rows of unknown type are left out.
 
-    The fact is aggregated once, to (type, three bands); the type baseline re-aggregates
-    those cells, which is exact because the cells carry cent totals and counts.
+    The fact is aggregated once, to (type, three bands, indicators present); the cells
+    and the type baseline both come from that small result, exactly, because it carries
+    cent totals and counts.
     """
     typed = e.where(F.col("store_type").isNotNull())
-    cells = typed.where(
-        F.col("fuel_price").isNotNull() & F.col("cpi").isNotNull()
+    present = F.col("fuel_price").isNotNull() & F.col("cpi").isNotNull() \
         & F.col("unemployment").isNotNull()
-    ).groupBy(
+    grouped = typed.groupBy(
         "store_type", fuel_group().alias("fuel_group"), cpi_group().alias("cpi_group"),
-        unemployment_group().alias("unemployment_group"),
-    ).agg(F.count("*").alias("total_records"), *_sales_moments())
-    base = typed.groupBy("store_type").agg(*_sales_moments("t_"))
+        unemployment_group().alias("unemployment_group"), present.alias("_present"),
+    ).agg(F.count(F.lit(1)).alias("total_records"), *_sales_moments())
+    cells = grouped.where("_present").drop("_present")
+    base = grouped.groupBy("store_type").agg(
+        F.sum("cents").alias("t_cents"), F.sum("n").alias("t_n"))
     kept = cells.where(F.col("total_records") >= min_records)
     joined = kept.join(base, "store_type")
     avg = r2(money_mean("cents", "n"))

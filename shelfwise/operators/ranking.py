@@ -62,7 +62,7 @@ def _pin(df: DataFrame) -> DataFrame:
 def rank_within(df: DataFrame, group_cols: list[str], order: list[tuple[str, str]], *,
                 row_number: str | None = None, rank: str | None = None,
                 dense_rank: str | None = None, running_sum: tuple[str, str] | None = None,
-                num_partitions: int | None = None) -> DataFrame:
+                group_size: str | None = None, num_partitions: int | None = None) -> DataFrame:
     """Add row number, rank (with gaps), dense rank and/or a running sum within groups.
 
     ``order`` lists (column, direction) pairs, direction one of ``asc``, ``desc``,
@@ -71,6 +71,7 @@ def rank_within(df: DataFrame, group_cols: list[str], order: list[tuple[str, str
     The numbers equal those of the window functions over ``partitionBy(group_cols)``.
     ``running_sum=(weight, name)`` adds the sum of ``weight`` over the group's rows up to
     and including this one in that order (a ROWS frame; weights are added as doubles).
+    ``group_size`` adds the number of rows of the row's group.
     """
     sort_exprs = [F.col(g).asc_nulls_first() for g in group_cols] + \
         [_DIRECTIONS[d](c) for c, d in order]
@@ -94,12 +95,14 @@ def rank_within(df: DataFrame, group_cols: list[str], order: list[tuple[str, str
         .alias("_weight"))
     before = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(
         Window.unboundedPreceding, -1)
+    whole_group = Window.partitionBy(*group_cols)
     offsets = per_slice.select(
         F.col(_PID).alias("_o_slice"),
         *[F.col(g).alias(f"_o_{g}") for g in group_cols],
         F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_row_offset"),
         F.coalesce(F.sum("_keys").over(before), F.lit(0)).alias("_key_offset"),
         F.coalesce(F.sum("_weight").over(before), F.lit(0.0)).alias("_weight_offset"),
+        F.sum("_rows").over(whole_group).alias("_group_rows"),
     )
     cond = F.col(_PID) == F.col("_o_slice")
     for g in group_cols:
@@ -114,4 +117,6 @@ def rank_within(df: DataFrame, group_cols: list[str], order: list[tuple[str, str
         adds[dense_rank] = (F.col(_DR) + F.col("_key_offset")).cast("int")
     if running_sum:
         adds[running_sum[1]] = F.col(_CS) + F.col("_weight_offset")
+    if group_size:
+        adds[group_size] = F.col("_group_rows")
     return joined.withColumns(adds).select(*df.columns, *adds.keys())

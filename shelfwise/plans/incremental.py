@@ -9,7 +9,7 @@ from shelfwise.streaming import incremental, week_totals
 
 
 def incremental_enrich_restart(spark: SparkSession, data_dir: str,
-                               batch_days: int = 91, batches_per_run: int = 4) -> DataFrame:
+                               batch_days: int = 91, batches_per_run: int = 8) -> DataFrame:
     """Bring the incrementally maintained enriched table up to date and return it.
 
     Runs of at most ``batches_per_run`` arrival batches of ``batch_days`` days each are

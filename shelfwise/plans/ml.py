@@ -48,7 +48,9 @@ def index_store_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.feature_vectors(regression_dataset(spark, data_dir))
+    """Input vectors over the regression rows, read from their written copy: the medians
+    and the type index take several passes over them."""
+    return features.feature_vectors(_split_rows(spark, data_dir).drop("split"))
 
 
 def _trained(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
@@ -59,8 +61,10 @@ def _trained(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFra
 
 
 def fit_sales_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the forest on the training rows and report each input slot's importance."""
+    """Fit the forest on the training rows, keep it in the storage zone for scoring, and
+    report each input slot's importance."""
     model, _, _ = _trained(spark, data_dir)
+    model.write().overwrite().save(dataset_zone(spark, data_dir, "models", "sales_forest"))
     return forest.importances(spark, model)
 
 

@@ -121,3 +121,10 @@ def test_compare_runs(spark):
                                ("new", "z", 1.0)], "label string, query string, seconds double")
     out = {r.query: (r.speedup_pct, r.verdict) for r in compare_runs(t, "base").collect()}
     assert out == {"q": (25.0, "helped"), "z": (0.0, "hurt")}
+
+
+def test_lower_median_exact_path(spark):
+    df = spark.range(1, 1002).select((F.col("id") * 3).cast("double").alias("x"))
+    # A coarse guess fails its check and the distributed exact path answers.
+    assert features.lower_median(df, "x", accuracy=1) == 1503.0
+    assert features.lower_median(df.where("x <= 3000"), "x", accuracy=1) == 1500.0

@@ -34,3 +34,10 @@ def test_hot_group_is_spread_over_slices(spark):
     assert len(sizes) > 1
     got = rank_within(df, ["g"], [("v", "asc")], dense_rank="dr", num_partitions=8)
     assert got.agg(F.max("dr")).first()[0] == 97
+
+
+def test_group_size(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", 1.0), (None, 3.0)], "g string, v double")
+    got = rank_within(df, ["g"], [("v", "asc")], row_number="rn", group_size="n", num_partitions=3)
+    assert sorted((r.g or "", r.rn, r.n) for r in got.collect()) == [
+        ("", 1, 1), ("a", 1, 2), ("a", 2, 2), ("b", 1, 1)]
