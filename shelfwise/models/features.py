@@ -44,10 +44,15 @@ def model_columns(rows: DataFrame) -> DataFrame:
         .withColumn("is_holiday_num", flag_number("is_holiday"))
 
 
+def valid_sales(rows: DataFrame) -> DataFrame:
+    """Rows with a known, non-negative sales value: what the models learn from. (The
+    business questions keep returns and other negative lines.)"""
+    return rows.where(F.col("weekly_sales").isNotNull() & (F.col("weekly_sales") >= 0))
+
+
 def regression_dataset(e: DataFrame) -> DataFrame:
     """Enriched rows with known, non-negative sales, projected to the model's columns."""
-    valid = e.where(F.col("weekly_sales").isNotNull() & (F.col("weekly_sales") >= 0))
-    return model_columns(valid).select(*REGRESSION_COLUMNS)
+    return model_columns(valid_sales(e)).select(*REGRESSION_COLUMNS)
 
 
 def split_rows(rows: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
@@ -157,7 +162,7 @@ def store_features(e: DataFrame) -> DataFrame:
     sales (a fraction). The fact is aggregated once to store-week and once to
     store-department; everything after that runs on those small results.
     """
-    valid = e.where(F.col("weekly_sales").isNotNull() & (F.col("weekly_sales") >= 0))
+    valid = valid_sales(e)
     keys = ["store", "store_type", "store_size"]
     weekly = valid.groupBy(*keys, "week_date").agg(
         money_sum_cents("weekly_sales").alias("w"),

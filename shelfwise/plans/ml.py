@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.models import clustering, diagnostics, features, forest
+from shelfwise.models.persistence import load_pipeline, save_model
 from shelfwise.operators.enrich import enrich_rows
 from shelfwise.plans.reports import enriched
 from shelfwise.sources.tables import dataset_zone, read_raw, write_parquet
@@ -64,7 +65,7 @@ def fit_sales_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forest on the training rows, keep it in the storage zone for scoring, and
     report each input slot's importance."""
     model, _, _ = _trained(spark, data_dir)
-    model.write().overwrite().save(dataset_zone(spark, data_dir, "models", "sales_forest"))
+    save_model(model, dataset_zone(spark, data_dir, "models", "sales_forest"))
     return forest.importances(spark, model)
 
 
@@ -81,7 +82,7 @@ def train_sales_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split, fit on the training rows, save the model (overwriting), write the held-out
     predictions and report the test error."""
     model, _, test = _trained(spark, data_dir)
-    model.write().overwrite().save(dataset_zone(spark, data_dir, "models", "sales_forest"))
+    save_model(model, dataset_zone(spark, data_dir, "models", "sales_forest"))
     pred_path = dataset_zone(spark, data_dir, "test_predictions")
     write_parquet(forest.predict(model, test), pred_path)
     metrics = forest.regression_metrics(spark.read.parquet(pred_path))
@@ -104,9 +105,8 @@ def score_unlabelled_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the fitted forest, load it back and score the test rows with both."""
     model, _, test = _trained(spark, data_dir)
-    path = dataset_zone(spark, data_dir, "models", "sales_forest_round_trip")
-    model.write().overwrite().save(path)
-    reloaded = PipelineModel.load(path)
+    path = save_model(model, dataset_zone(spark, data_dir, "models", "sales_forest_round_trip"))
+    reloaded = load_pipeline(path)
     before = model.transform(test).select(
         *test.columns, F.col("prediction").alias("_before"))
     after = reloaded.transform(before)
@@ -155,7 +155,7 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def _prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     profiles = _profiles(spark, data_dir)
     prep = clustering.fit_preparation(profiles)
-    prep.write().overwrite().save(dataset_zone(spark, data_dir, "models", "store_preparation"))
+    save_model(prep, dataset_zone(spark, data_dir, "models", "store_preparation"))
     return profiles, prep.transform(profiles)
 
 
@@ -168,7 +168,7 @@ def prepare_store_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def _clustered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     profiles, prepared = _prepared(spark, data_dir)
     model, clustered = clustering.cluster(prepared)
-    model.write().overwrite().save(dataset_zone(spark, data_dir, "models", "store_kmeans"))
+    save_model(model, dataset_zone(spark, data_dir, "models", "store_kmeans"))
     return profiles, clustered
 
 
