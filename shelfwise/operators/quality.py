@@ -53,9 +53,11 @@ def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [profile(df, name) for name, df in tables.items()])
 
 
-def null_counts(df: DataFrame) -> DataFrame:
-    """One row per column: column_name and the number of rows where it is null."""
-    return _unpivot_counts(df).select("column_name", "nulls")
+def null_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """One row per column (all, or ``cols``): column_name and the number of rows where it
+    is null, from one pass."""
+    source = df.select(*[f"`{c}`" for c in cols]) if cols else df
+    return _unpivot_counts(source).select("column_name", "nulls")
 
 
 def size_gate(df: DataFrame, rows_above: int = 100000, cols_above: int = 10) -> DataFrame:

@@ -3,30 +3,17 @@ answer the business questions from one materialised copy."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwise.operators import business, quality
 from shelfwise.plans.reports import enriched
-from shelfwise.sources.schemas import ENRICHED_COLUMNS, LINE_COLUMNS, RAW_SCHEMAS
-from shelfwise.sources.tables import dataset_zone, read_raw, write_parquet
+from shelfwise.sources.schemas import ENRICHED_COLUMNS, LINE_COLUMNS
+from shelfwise.sources.tables import dataset_zone, land_tables, read_raw, write_parquet
 
 
 def land_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the four raw tables, unchanged and with their declared schemas, into the
-    storage zone (each in its own folder, replacing earlier copies) and report the rows
-    and columns that landed, counted from the landed copies."""
-    parts = []
-    for name, df in read_raw(spark, data_dir).as_dict().items():
-        path = dataset_zone(spark, data_dir, "raw", name)
-        write_parquet(df, path)
-        landed = spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
-        parts.append(landed.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table"), "rows",
-            F.lit(len(landed.columns)).cast("int").alias("columns")))
-    return reduce(DataFrame.unionByName, parts)
+    """Land the four raw tables in the storage zone and report what landed."""
+    return land_tables(spark, data_dir, dataset_zone(spark, data_dir, "raw"))
 
 
 def enriched_path(spark: SparkSession, data_dir: str) -> str:

@@ -15,4 +15,5 @@ from shelfwise.sources.tables import (
     zone_path,
     dataset_zone,
     table_path,
+    land_tables,
 )

@@ -6,9 +6,12 @@ delivery keeps its type, and no inference pass is spent over the data.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.sources.schemas import RAW_SCHEMAS
@@ -85,6 +88,21 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     df.write.mode("overwrite").option("header", True).csv(path)
 
 
+def land_tables(spark: SparkSession, data_dir: str, dest: str) -> DataFrame:
+    """Copy the four raw tables, unchanged and with their declared schemas, to
+    ``<dest>/<name>`` (replacing earlier copies) and report table, rows and columns as
+    counted on the landed copies. Running it twice leaves the same landed data."""
+    parts = []
+    for name, df in read_raw(spark, data_dir).as_dict().items():
+        path = f"{dest.rstrip('/')}/{name}"
+        write_parquet(df, path)
+        landed = spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+        parts.append(landed.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table"), "rows",
+            F.lit(len(landed.columns)).cast("int").alias("columns")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def metrics_table(spark: SparkSession, rows: list, schema: T.StructType | str) -> DataFrame:
     """Turn a handful of metric tuples or dicts into a DataFrame."""
     return spark.createDataFrame(rows, schema)
@@ -123,8 +141,6 @@ def dataset_zone(spark: SparkSession, data_dir: str, *parts: str) -> str:
 
     Jobs over different input folders never overwrite each other's outputs.
     """
-    import hashlib
-
     clean = data_dir.rstrip("/")
     tag = clean.rsplit("/", 1)[-1] or "data"
     digest = hashlib.sha1(clean.encode()).hexdigest()[:10]
