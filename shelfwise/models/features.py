@@ -78,27 +78,52 @@ def approx_medians(rows: DataFrame, cols: list[str], relative_error: float = 0.0
     return one.select(F.inline(F.array(*entries)))
 
 
-def lower_median(rows: DataFrame, col: str, accuracy: int = 100000) -> float | None:
-    """Exact lower middle of a column's non-null values (the middle one for an odd count).
-
-    A ``percentile_approx`` guess is checked with two counts: when fewer than ``k`` values
-    lie below it and at least ``k`` lie at or below it (``k`` the lower middle rank), it
-    is the exact answer. That holds almost always for columns with repeated values. Other
-    columns take the exact path: distinct values are counted, sorted across the cluster and
-    summed cumulatively (``rank_within``), and the first value whose cumulative count
-    reaches ``k`` is the answer. Only a few numbers come back to the driver either way.
+def lower_medians(rows: DataFrame, cols: list[str], accuracy: int = 100000) -> dict[str, float | None]:
+    """Exact lower middle of each column's non-null values (the middle one for an odd
+    count); None for a column without values.
+
+    One pass takes a ``percentile_approx`` guess per column, a second counts, per column,
+    the values below and at or below its guess. A guess with fewer than ``k`` values below
+    it and at least ``k`` at or below it (``k`` the lower middle rank) is exact; that holds
+    almost always for columns with repeated values. Other columns take the exact path:
+    distinct values are counted, sorted across the cluster and summed cumulatively
+    (``rank_within``), and the first value whose cumulative count reaches ``k`` is the
+    answer. Only a few numbers per column come back to the driver.
     """
-    x = F.col(col)
-    first = rows.agg(F.count(x).alias("n"),
-                     F.percentile_approx(x.cast("double"), 0.5, accuracy).alias("guess")).first()
-    n, guess = first["n"], first["guess"]
-    if not n:
-        return None
-    k = (n + 1) // 2
-    below, upto = rows.agg(F.count_if(x < guess), F.count_if(x <= guess)).first()
-    if below < k <= upto:
-        return float(guess)
-    counts = rows.where(x.isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
+    if not cols:
+        return {}
+    first = rows.agg(*[
+        F.struct(F.count(c).alias("n"),
+                 F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias("g")).alias(c)
+        for c in cols]).first()
+    out: dict[str, float | None] = {}
+    checks = []
+    for c in cols:
+        n, guess = first[c]["n"], first[c]["g"]
+        if not n:
+            out[c] = None
+            continue
+        checks.append((c, (n + 1) // 2, guess))
+    if checks:
+        counted = rows.agg(*[
+            F.struct(F.count_if(F.col(c) < g).alias("below"),
+                     F.count_if(F.col(c) <= g).alias("upto")).alias(c)
+            for c, _, g in checks]).first()
+        for c, k, guess in checks:
+            if counted[c]["below"] < k <= counted[c]["upto"]:
+                out[c] = float(guess)
+            else:
+                out[c] = _exact_kth(rows, c, k)
+    return out
+
+
+def lower_median(rows: DataFrame, col: str, accuracy: int = 100000) -> float | None:
+    """Exact lower middle of one column (see ``lower_medians``)."""
+    return lower_medians(rows, [col], accuracy)[col]
+
+
+def _exact_kth(rows: DataFrame, col: str, k: int) -> float | None:
+    counts = rows.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
     cum = rank_within(counts, [], [(col, "asc")], running_sum=("_c", "_cum"))
     value = cum.where(F.col("_cum") >= k).agg(F.min(col)).first()[0]
     return None if value is None else float(value)
@@ -107,13 +132,8 @@ def lower_median(rows: DataFrame, col: str, accuracy: int = 100000) -> float | N
 def fill_values(rows: DataFrame, cols: list[str]) -> dict[str, float]:
     """Exact lower medians of the listed columns that hold nulls (one pass finds them)."""
     nulls = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
-    out = {}
-    for c in cols:
-        if nulls[c]:
-            m = lower_median(rows, c)
-            if m is not None:
-                out[c] = m
-    return out
+    medians = lower_medians(rows, [c for c in cols if nulls[c]])
+    return {c: m for c, m in medians.items() if m is not None}
 
 
 def type_index_table(rows: DataFrame) -> DataFrame:

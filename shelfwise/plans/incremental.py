@@ -9,11 +9,11 @@ from shelfwise.streaming import incremental, week_totals
 
 
 def incremental_enrich_restart(spark: SparkSession, data_dir: str,
-                               batch_days: int = 91, batches_per_run: int = 8) -> DataFrame:
+                               batch_days: int = 91, batches_per_run: int | None = None) -> DataFrame:
     """Bring the incrementally maintained enriched table up to date and return it.
 
-    Runs of at most ``batches_per_run`` arrival batches of ``batch_days`` days each are
-    repeated until nothing is pending. Progress is kept in the storage zone, so a job
+    Arrival batches of ``batch_days`` days are enriched in runs of at most
+    ``batches_per_run`` of them (all pending ones when None) until nothing is pending. Progress is kept in the storage zone, so a job
     stopped at any point resumes where the last recorded run ended.
     """
     raw = read_raw(spark, data_dir)
