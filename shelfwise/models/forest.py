@@ -1,6 +1,6 @@
 """The weekly-sales random forest as a Spark ML pipeline.
 
-Stages: median imputation of the numeric inputs, store-type indexing (by frequency;
+Stages: median imputation of the numeric inputs that can be missing, store-type indexing (by frequency;
 null and unseen types share one extra index) and one-hot encoding (that extra index is
 the dropped slot, so it encodes as all zeros), vector assembly, and the forest. Every
 stage is fitted on the training rows only; the fitted ``PipelineModel`` scores any rows
@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.models.features import FOREST_NUMERIC
 
+# Inputs that are never null: the keys (never null in the feed), calendar parts of the
+# week's date and the holiday flag as a number. The imputer covers the others.
+NEVER_NULL = {"store", "dept", "is_holiday_num", "sales_year", "sales_month", "week_of_year"}
+IMPUTED = [c for c in FOREST_NUMERIC if c not in NEVER_NULL]
+
 PREDICTION_COLUMNS = ["store", "dept", "store_type", "sales_year", "sales_month",
                       "week_of_year", "weekly_sales", "prediction"]
 
@@ -24,14 +29,14 @@ PREDICTION_COLUMNS = ["store", "dept", "store_type", "sales_year", "sales_month"
 def sales_forest(num_trees: int = 20, max_depth: int = 6, max_bins: int = 32,
                  subsampling_rate: float = 0.7, seed: int = 42,
                  relative_error: float = 0.001) -> Pipeline:
-    imputed = [f"{c}_imp" for c in FOREST_NUMERIC]
+    inputs = [f"{c}_imp" if c in IMPUTED else c for c in FOREST_NUMERIC]
     return Pipeline(stages=[
-        Imputer(inputCols=FOREST_NUMERIC, outputCols=imputed, strategy="median",
+        Imputer(inputCols=IMPUTED, outputCols=[f"{c}_imp" for c in IMPUTED], strategy="median",
                 relativeError=relative_error),
         StringIndexer(inputCol="store_type", outputCol="type_index", handleInvalid="keep",
                       stringOrderType="frequencyDesc"),
         OneHotEncoder(inputCols=["type_index"], outputCols=["type_vector"], dropLast=True),
-        VectorAssembler(inputCols=imputed + ["type_vector"], outputCol="features"),
+        VectorAssembler(inputCols=inputs + ["type_vector"], outputCol="features"),
         RandomForestRegressor(featuresCol="features", labelCol="weekly_sales",
                               numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins,
                               subsamplingRate=subsampling_rate, seed=seed,
