@@ -47,3 +47,28 @@ def test_keeping_nulls_is_an_option(spark):
                                     [(1, "B", 90000)])
     row = enrich(sales, context, stores, fill=None).first()
     assert row.temperature is None and row.markdown_total == 0.0
+
+
+def test_a_store_with_a_third_of_the_lines_does_not_make_a_hot_partition(spark):
+    from datetime import timedelta
+
+    from pyspark.sql import functions as F
+
+    # Store 1 sends a third of all lines, spread over its weeks like any store.
+    weeks = [FRI + timedelta(weeks=w) for w in range(40)]
+    rows = [(1 if i % 3 == 0 else 2 + i % 50, i % 7, weeks[i % 40], float(i), False,
+             ts(2022, 3, 5)) for i in range(30000)]
+    sales, context, stores = tables(spark, rows, [], [(1, "A", 100)])
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    # Keep every shuffle partition so the test sees the hash layout itself.
+    spark.conf.set(key, "false")
+    try:
+        e = enrich(sales, context, stores)
+        sizes = [r["count"] for r in e.groupBy(F.spark_partition_id()).count().collect()]
+        hot = e.where("store = 1").groupBy(F.spark_partition_id()).count().count()
+    finally:
+        spark.conf.set(key, before)
+    assert sum(sizes) == len(set(rows))
+    assert max(sizes) < 0.34 * sum(sizes)
+    assert hot > 1
