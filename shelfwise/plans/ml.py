@@ -8,6 +8,8 @@ than from the raw feed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +29,14 @@ def regression_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.regression_dataset(enriched(spark, data_dir))
 
 
+def _work_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A fresh folder for one call's intermediate table: a DataFrame returned earlier
+    keeps reading its own files even after later calls."""
+    return dataset_zone(spark, data_dir, "work", uuid.uuid4().hex, name)
+
+
 def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = dataset_zone(spark, data_dir, "regression_rows")
+    path = _work_path(spark, data_dir, "regression_rows")
     write_parquet(features.split_rows(regression_dataset(spark, data_dir)), path)
     return spark.read.parquet(path)
 
@@ -147,7 +155,7 @@ def store_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = dataset_zone(spark, data_dir, "store_features")
+    path = _work_path(spark, data_dir, "store_features")
     write_parquet(store_features(spark, data_dir), path)
     return spark.read.parquet(path)
 
@@ -191,6 +199,7 @@ def segment_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole segmentation: write the store profiles, save the preparation and k-means
     models, write the silhouette and the per-cluster summary, and return the clusters."""
     profiles, clustered = _clustered(spark, data_dir)
+    write_parquet(profiles, dataset_zone(spark, data_dir, "store_features"))
     path = dataset_zone(spark, data_dir, "store_clusters")
     write_parquet(clustered.select("store", "store_type", "cluster"), path)
     clusters = spark.read.parquet(path)
