@@ -3,6 +3,9 @@ answer the business questions from one materialised copy."""
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import business, quality
@@ -46,11 +49,21 @@ def enrich_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(write_enriched(spark, data_dir)).select(*ENRICHED_COLUMNS)
 
 
+def _published_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched table as written by ``enrich_weekly_sales``, written first if absent."""
+    path = enriched_path(spark, data_dir)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+    return spark.read.parquet(write_enriched(spark, data_dir))
+
+
 def verify_enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the written enriched table back and apply the size gate (strictly more than
     100,000 rows and 10 columns)."""
-    path = write_enriched(spark, data_dir, check=False)
-    return quality.size_gate(spark.read.parquet(path))
+    return quality.size_gate(_published_enriched(spark, data_dir))
 
 
 QUESTIONS = {
@@ -70,10 +83,13 @@ QUESTIONS = {
 
 
 def run_business_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Materialise the enriched table once (as Parquet in the storage zone, which also
-    survives the loss of executors), answer the twelve business questions from it and
-    write each answer; returns one row per question with its row count and location."""
-    e = spark.read.parquet(write_enriched(spark, data_dir, check=False))
+    """Materialise the enriched table once (as Parquet in a fresh folder of the storage
+    zone, which also survives the loss of executors), answer the twelve business
+    questions from it and write each answer; returns one row per question with its row
+    count and location."""
+    work = dataset_zone(spark, data_dir, "work", uuid.uuid4().hex, "enriched")
+    write_parquet(enriched(spark, data_dir), work)
+    e = spark.read.parquet(work)
     rows = []
     for name, question in QUESTIONS.items():
         path = dataset_zone(spark, data_dir, "answers", name)
