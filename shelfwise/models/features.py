@@ -88,7 +88,7 @@ def lower_medians(rows: DataFrame, cols: list[str], accuracy: int = 100000) -> d
     almost always for columns with repeated values. Other columns take the exact path:
     distinct values are counted, sorted across the cluster and summed cumulatively
     (``rank_within``), and the first value whose cumulative count reaches ``k`` is the
-    answer. Only a few numbers per column come back to the driver.
+    answer. Only a few numbers per column come back to the Spark driver.
     """
     if not cols:
         return {}

@@ -2,7 +2,7 @@
 
 All of them are one aggregation pass (or two, where identical lines must be counted once:
 a map-side-combined de-duplication, then a small per-key aggregate). None of them pulls
-rows to the driver; the results are per-column, per-store or per-week summaries.
+rows to the Spark driver; the results are per-column, per-store or per-week summaries.
 """
 
 from __future__ import annotations

@@ -42,7 +42,7 @@ def pending_batches(spark: SparkSession, sales: DataFrame, progress_path: str,
                     width_seconds: int = WEEK_SECONDS) -> list[int]:
     """Arrival batches present in ``sales`` and not yet recorded, oldest first.
 
-    Only the batch numbers (one per ``width_seconds`` of arrival time) reach the driver.
+    Only the batch numbers (one per ``width_seconds`` of arrival time) reach the Spark driver.
     """
     present = [r[0] for r in sales.select(arrival_batch(width_seconds).alias("b"))
                .where(F.col("b").isNotNull()).distinct().collect()]

@@ -1,3 +1,5 @@
+"""Shared fixtures. Every row the tests build by hand is made up for the tests."""
+
 import os
 from datetime import date, datetime
 
