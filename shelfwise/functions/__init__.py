@@ -14,6 +14,7 @@ from shelfwise.functions.exprs import (
     r2,
     r4,
     ratio,
+    recode_flag,
     size_group,
     fuel_group,
     cpi_group,
@@ -21,7 +22,7 @@ from shelfwise.functions.exprs import (
 )
 
 __all__ = [
-    "band", "cents", "flag_number", "markdown_total", "money", "money_mean", "money_square_sum", "money_stddev",
-    "money_sum_cents", "pct", "r2", "r4", "ratio", "size_group", "fuel_group", "cpi_group",
-    "unemployment_group",
+    "band", "cents", "flag_number", "markdown_total", "money", "money_mean",
+    "money_square_sum", "money_stddev", "money_sum_cents", "pct", "r2", "r4", "ratio",
+    "recode_flag", "size_group", "fuel_group", "cpi_group", "unemployment_group",
 ]

@@ -110,9 +110,14 @@ def unemployment_group(c: str | Column = "unemployment") -> Column:
     return band(c, *UNEMPLOYMENT_BANDS)
 
 
+def recode_flag(c: str | Column, yes: object, no: object) -> Column:
+    """A boolean as one of two labels; null counts as false."""
+    return F.when(_col(c), F.lit(yes)).otherwise(F.lit(no))
+
+
 def flag_number(c: str | Column) -> Column:
     """A boolean as 1.0 or 0.0; null counts as false."""
-    return F.when(_col(c), 1.0).otherwise(0.0)
+    return recode_flag(c, 1.0, 0.0)
 
 
 def markdown_total(cols: list[str] = MARKDOWNS) -> Column:

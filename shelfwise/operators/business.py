@@ -34,6 +34,7 @@ from shelfwise.functions.exprs import (
     r2,
     r4,
     ratio,
+    recode_flag,
     size_group,
     unemployment_group,
 )
@@ -374,7 +375,7 @@ def sales_cube(e: DataFrame) -> DataFrame:
     null store type stays null. The cube runs over per-store partial totals, so the fact
     table is aggregated once and the 8-way expansion only touches the small result.
     """
-    hg = F.when(F.col("is_holiday"), "Holiday Week").otherwise("Normal Week")
+    hg = recode_flag("is_holiday", "Holiday Week", "Normal Week")
     per_store = e.groupBy("store_type", "year", hg.alias("holiday_group"), "store").agg(
         F.count("*").alias("rows"), *_sales_moments())
     cube = per_store.cube("store_type", "year", "holiday_group").agg(

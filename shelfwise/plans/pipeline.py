@@ -50,14 +50,15 @@ def enrich_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched table as written by ``enrich_weekly_sales``, written first if absent."""
+    """The enriched table as written by ``enrich_weekly_sales``, written first if absent
+    (without the write-time checks: the caller gates the table itself)."""
     path = enriched_path(spark, data_dir)
     try:
         return spark.read.parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-    return spark.read.parquet(write_enriched(spark, data_dir))
+    return spark.read.parquet(write_enriched(spark, data_dir, check=False))
 
 
 def verify_enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
