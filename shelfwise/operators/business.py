@@ -77,7 +77,7 @@ def store_segments(e: DataFrame, tiles: int = 4, top_n: int = 5) -> DataFrame:
     r = F.col("_stores") % tiles
     big = r * (q + 1)
     quartile = F.when(F.col("_pos") <= big, F.floor((F.col("_pos") - 1) / (q + 1)) + 1) \
-        .otherwise(r + F.floor((F.col("_pos") - 1 - big) / q) + 1)
+        .otherwise(r + F.floor(F.try_divide(F.col("_pos") - 1 - big, q)) + 1)
     out = ranked.withColumn("sales_quartile_in_type", quartile.cast("int")) \
         .where((F.col("sales_quartile_in_type") == 1)
                | (F.col("efficiency_rank_in_type") <= top_n))
