@@ -121,3 +121,11 @@ def test_stddev_needs_two_values(spark):
     out = {r.store_type: r for r in business.type_holiday_stats(enriched_rows(spark, rows)).collect()}
     assert out["A"].stddev_weekly_sales is None
     assert abs(out["B"].stddev_weekly_sales - 2 ** 0.5) < 1e-12
+
+
+def test_quartiles_of_small_types(spark):
+    rows = [{"store": s, "store_type": "B", "weekly_sales": 10.0 * s} for s in range(1, 4)]
+    rows += [{"store": s, "store_type": "C", "weekly_sales": 10.0 * s} for s in range(11, 16)]
+    out = business.store_segments(enriched_rows(spark, rows), top_n=0).collect()
+    assert sorted((r.store_type, r.store, r.sales_quartile_in_type) for r in out) == [
+        ("B", 3, 1), ("C", 14, 1), ("C", 15, 1)]
