@@ -17,9 +17,10 @@ def incremental_enrich_restart(spark: SparkSession, data_dir: str,
     stopped at any point resumes where the last recorded run ended.
     """
     raw = read_raw(spark, data_dir)
-    table = dataset_zone(spark, data_dir, "incremental", "enriched")
-    progress = dataset_zone(spark, data_dir, "incremental", "progress")
     width = batch_days * 86400
+    # Batch numbers only mean something for one width, so each width keeps its own state.
+    base = dataset_zone(spark, data_dir, "incremental", f"width={width}")
+    table, progress = base + "/enriched", base + "/progress"
     while incremental.run_increment(spark, raw.dept_sales, raw.weekly_context, raw.stores,
                                     table, progress, width, batches_per_run):
         pass
