@@ -25,11 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.exprs import markdown_total
+from shelfwise.operators.quality import require_columns
 from shelfwise.sources.schemas import (
     CONTEXT_KEYS,
     CONTEXT_MEASURES,
     ENRICHED_COLUMNS,
     LINE_COLUMNS,
+    REQUIRED_COLUMNS,
 )
 
 
@@ -82,6 +84,9 @@ def enrich_rows(rows: DataFrame, context: DataFrame, stores: DataFrame,
     With ``dedupe`` the rows are partitioned on the keys once; both the de-duplication
     and the join run on that partitioning.
     """
+    require_columns(rows, CONTEXT_KEYS, "rows")
+    require_columns(context, REQUIRED_COLUMNS["weekly_context"], "weekly_context")
+    require_columns(stores, REQUIRED_COLUMNS["stores"], "stores")
     keys = rows.select(*CONTEXT_KEYS).distinct()
     per_key = context_for_keys(keys, context, stores)
     if dedupe:
@@ -97,5 +102,6 @@ def enrich(sales: DataFrame, context: DataFrame, stores: DataFrame,
 
     ``weekly_sales``, ``store_type`` and ``store_size`` are never filled.
     """
+    require_columns(sales, LINE_COLUMNS, "dept_sales")
     out = enrich_rows(sales.select(*LINE_COLUMNS), context, stores, fill, dedupe=True)
     return out.select(*ENRICHED_COLUMNS)

@@ -72,3 +72,13 @@ def test_a_store_with_a_third_of_the_lines_does_not_make_a_hot_partition(spark):
     assert sum(sizes) == len(set(rows))
     assert max(sizes) < 0.34 * sum(sizes)
     assert hot > 1
+
+
+def test_enrichment_names_missing_input_columns(spark):
+    import pytest
+
+    sales = spark.createDataFrame([(1, FRI)], "store bigint, week_date date")
+    context = spark.createDataFrame([], WEEKLY_CONTEXT)
+    stores = spark.createDataFrame([], STORES)
+    with pytest.raises(ValueError, match="dept, is_holiday, loaded_at, weekly_sales"):
+        enrich(sales, context, stores)
