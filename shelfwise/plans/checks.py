@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import quality
 from shelfwise.plans.reports import enriched
-from shelfwise.sources.schemas import LINE_COLUMNS, ROLES
-from shelfwise.sources.tables import dataset_zone, read_raw, write_parquet
+from shelfwise.sources.schemas import LINE_COLUMNS, RAW_SCHEMAS, ROLES
+from shelfwise.sources.tables import dataset_zone, read_raw, table_path, write_parquet
 
 
 def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +29,13 @@ def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fail when a raw table lacks a required column; otherwise no rows."""
-    return quality.check_required(spark, read_raw(spark, data_dir).as_dict())
+    """Fail when a raw table lacks a required column; otherwise no rows.
+
+    The tables are read with the schemas their files carry: a read with the declared
+    schema would turn a missing column into a column of nulls and hide it.
+    """
+    tables = {name: spark.read.parquet(table_path(data_dir, name)) for name in RAW_SCHEMAS}
+    return quality.check_required(spark, tables)
 
 
 def repeated_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,3 +51,17 @@ def test_repeats_quarantine_and_context(spark):
     assert [(r.store, r.sales_flag, r.context_flag, r.lines) for r in mism] == [(1, True, False, 1)]
     late = quality.late_arrivals(sales).collect()
     assert [(r.lines, r.late_lines, r.max_delay_days) for r in late] == [(4, 1, 28.0)]
+
+
+def test_required_columns_are_checked_against_the_files(spark, sf001, tmp_path):
+    import shutil
+
+    from shelfwise.plans import checks
+
+    for name in ("weekly_context", "dept_sales", "unlabelled_weeks"):
+        shutil.copy(f"{sf001}/{name}.parquet", tmp_path / f"{name}.parquet")
+    spark.read.parquet(f"{sf001}/stores.parquet").drop("store_size") \
+        .write.parquet(str(tmp_path / "stores.parquet"))
+    assert checks.require_columns(spark, sf001).count() == 0
+    with pytest.raises(ValueError, match="stores.store_size"):
+        checks.require_columns(spark, str(tmp_path))
