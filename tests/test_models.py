@@ -128,3 +128,9 @@ def test_lower_median_exact_path(spark):
     # A coarse guess fails its check and the distributed exact path answers.
     assert features.lower_median(df, "x", accuracy=1) == 1503.0
     assert features.lower_median(df.where("x <= 3000"), "x", accuracy=1) == 1500.0
+
+
+def test_density_grid_spans_the_residuals_exactly(spark):
+    res = spark.createDataFrame([(-0.3,), (0.1,), (0.7,)], "residual double")
+    xs = [r.x for r in diagnostics.residual_density(res, points=7).collect()]
+    assert xs[0] == -0.3 and xs[-1] == 0.7 and len(xs) == 7
