@@ -15,6 +15,8 @@ but not recorded; the next run rewrites them, and readers only see recorded batc
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,27 +41,42 @@ def committed_batches(spark: SparkSession, progress_path: str) -> set[int]:
 
 
 def pending_batches(spark: SparkSession, sales: DataFrame, progress_path: str,
-                    width_seconds: int = WEEK_SECONDS) -> list[int]:
+                    width_seconds: int = WEEK_SECONDS, before: datetime | None = None) -> list[int]:
     """Arrival batches present in ``sales`` and not yet recorded, oldest first.
 
-    Only the batch numbers (one per ``width_seconds`` of arrival time) reach the Spark driver.
+    Runs record the oldest pending batches together, so the recorded batches are always a
+    prefix; only lines after the last recorded batch are scanned, a filter on
+    ``loaded_at`` that Parquet row-group statistics turn into skipped reads for a feed
+    stored in arrival order. With ``before``, only batches that end by then are pending
+    (for a live feed, whose current batch is still filling). Only the batch numbers (one
+    per ``width_seconds`` of arrival time) reach the Spark driver.
     """
-    present = [r[0] for r in sales.select(arrival_batch(width_seconds).alias("b"))
-               .where(F.col("b").isNotNull()).distinct().collect()]
     done = committed_batches(spark, progress_path)
-    return sorted(b for b in present if b not in done)
+    lines = sales
+    if done:
+        start = (max(done) + 1) * width_seconds
+        lines = lines.where(F.col("loaded_at") >= F.timestamp_seconds(F.lit(start)))
+    if before is not None:
+        lines = lines.where(F.col("loaded_at") < F.lit(before))
+    present = [r[0] for r in lines.select(arrival_batch(width_seconds).alias("b"))
+               .where(F.col("b").isNotNull()).distinct().collect()]
+    last_full = None
+    if before is not None:
+        last_full = int(before.timestamp()) // width_seconds - 1
+    return sorted(b for b in present
+                  if b not in done and (last_full is None or b <= last_full))
 
 
 def run_increment(spark: SparkSession, sales: DataFrame, context: DataFrame, stores: DataFrame,
                   table_path: str, progress_path: str, width_seconds: int = WEEK_SECONDS,
-                  max_batches: int | None = None) -> list[int]:
+                  max_batches: int | None = None, before: datetime | None = None) -> list[int]:
     """Enrich and append the oldest pending arrival batches (at most ``max_batches``);
     returns the batches recorded by this run.
 
     The batch number travels with each line through the enrichment: copies of a line
     share it, so de-duplicating the tagged rows still counts each line once.
     """
-    todo = pending_batches(spark, sales, progress_path, width_seconds)
+    todo = pending_batches(spark, sales, progress_path, width_seconds, before)
     if max_batches is not None:
         todo = todo[:max_batches]
     if not todo:

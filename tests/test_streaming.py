@@ -75,3 +75,14 @@ def test_stream_totals_survive_restarts_and_match_batch(spark, tmp_path):
     expected = week_totals.week_totals(lines).select(
         "store", "week_date", (F.col("week_cents").cast("double") / 100).alias("week_sales"), "lines")
     assert got == sorted(expected.collect(), key=str)
+
+
+def test_a_live_feed_waits_for_batches_to_close(spark, tmp_path):
+    sales = sample_lines(spark)
+    width = 20 * 86400
+    progress = str(tmp_path / "p")
+    cutoff = ts(2022, 5, 1)
+    pending = incremental.pending_batches(spark, sales, progress, width, before=cutoff)
+    assert pending and all((b + 1) * width <= cutoff.timestamp() for b in pending)
+    everything = incremental.pending_batches(spark, sales, progress, width)
+    assert set(pending) < set(everything)
