@@ -76,8 +76,11 @@ def rank_within(df: DataFrame, group_cols: list[str], order: list[tuple[str, str
     sort_exprs = [F.col(g).asc_nulls_first() for g in group_cols] + \
         [_DIRECTIONS[d](c) for c, d in order]
     order_exprs = [_DIRECTIONS[d](c) for c, d in order]
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = _pin(df.repartitionByRange(n, *sort_exprs).withColumn(_PID, F.spark_partition_id()))
+    # Without a fixed count, adaptive execution may merge neighbouring ranges; merged
+    # slices stay contiguous and in order, so the offsets below remain valid.
+    ranged = df.repartitionByRange(num_partitions, *sort_exprs) if num_partitions \
+        else df.repartitionByRange(*sort_exprs)
+    sliced = _pin(ranged.withColumn(_PID, F.spark_partition_id()))
     in_slice = Window.partitionBy(_PID, *group_cols).orderBy(*order_exprs)
     weight = running_sum[0] if running_sum else None
     local = sliced.withColumns({

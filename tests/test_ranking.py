@@ -41,3 +41,22 @@ def test_group_size(spark):
     got = rank_within(df, ["g"], [("v", "asc")], row_number="rn", group_size="n", num_partitions=3)
     assert sorted((r.g or "", r.rn, r.n) for r in got.collect()) == [
         ("", 1, 1), ("a", 1, 2), ("a", 2, 2), ("b", 1, 1)]
+
+
+def test_default_slicing_with_merged_ranges(spark):
+    rnd = random.Random(11)
+    rows = [(i, rnd.choice(["A", "B"]), float(rnd.randint(0, 50))) for i in range(5000)]
+    df = spark.createDataFrame(rows, "id long, g string, v double")
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "64")
+    try:
+        got = rank_within(df, ["g"], [("v", "desc"), ("id", "asc")], row_number="rn")
+        got = rank_within(got, ["g"], [("v", "desc")], dense_rank="dr")
+        rows_got = sorted(got.collect())
+    finally:
+        spark.conf.set(key, before)
+    w = Window.partitionBy("g").orderBy(F.col("v").desc(), "id")
+    wd = Window.partitionBy("g").orderBy(F.col("v").desc())
+    expected = df.select("*", F.row_number().over(w).alias("rn"), F.dense_rank().over(wd).alias("dr"))
+    assert rows_got == sorted(expected.collect())
