@@ -81,14 +81,17 @@ def _blocks_column(least: int):
     return blocks
 
 
-@F.arrow_udf("string")
-def _without(texts: pa.Array, deleted: pa.Array) -> pa.Array:
-    kept = []
-    for text, lines in zip(texts, deleted):
-        gone = set(lines.as_py() or ())
-        kept.append("\n".join([x for i, x in enumerate(text.as_py().split("\n")) if i not in gone])
-                    if gone else text.as_py())
-    return pa.array(kept, pa.string())
+def _without_column():
+    @F.arrow_udf("string")
+    def without(texts: pa.Array, deleted: pa.Array) -> pa.Array:
+        kept = []
+        for text, lines in zip(texts, deleted):
+            gone = set(lines.as_py() or ())
+            kept.append("\n".join([x for i, x in enumerate(text.as_py().split("\n")) if i not in gone])
+                        if gone else text.as_py())
+        return pa.array(kept, pa.string())
+
+    return without
 
 
 def shared_blocks(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
@@ -111,16 +114,17 @@ def shared_blocks(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     return found.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("deleted"))).alias("deleted")).select("doc.*", "deleted")
 
 
-def drop_shared_blocks(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
+def drop_shared_blocks(docs: DataFrame, least: int = LEAST_WORDS, drop_emptied: bool = False) -> DataFrame:
     """``docs`` with shared blocks deleted from the later documents' texts.
 
-    All rows and columns stay; a text of which every line was shared becomes empty. Rows
-    without doc_id or text are unchanged.
+    All columns stay, and so do all rows, unless ``drop_emptied`` leaves out the documents of
+    which nothing remains. Rows without doc_id or text are unchanged.
     """
     deleted, found = free_name(docs.columns, "deleted"), shared_blocks(docs, least)
     found = found.select(F.col("doc_id").alias("_of"), F.col("text_hash").alias("_hash"), F.col("deleted").alias(deleted))
     same = (docs["doc_id"] == found["_of"]) & (F.xxhash64(docs["text"]) == found["_hash"])
     joined = docs.join(found, same, "left")
-    return joined.select(*[
-        F.when(F.col(deleted).isNull(), docs["text"]).otherwise(_without(docs["text"], found[deleted])).alias("text")
-        if c == "text" else docs[c] for c in docs.columns])
+    changed = joined.where(F.col(deleted).isNotNull()).withColumn("text", _without_column()(docs["text"], found[deleted]))
+    if drop_emptied:
+        changed = changed.where(F.col("text") != "")
+    return joined.where(F.col(deleted).isNull()).select(*[docs[c] for c in docs.columns]).union(changed.select(docs.columns))

@@ -18,11 +18,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import components
-from shelfwise.llm.corpus import pinned
+from shelfwise.llm.corpus import free_name, pinned
 from shelfwise.llm.words import mixed, shingle_sets, utf8
 
 BANDS, ROWS = 16, 4
@@ -102,7 +102,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
+    """``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
     Documents are linked if their sets of ``size``-word shingles share at least ``percent``
     per cent of their union. ``component_id`` is the smallest doc_id that links lead to and
@@ -150,7 +150,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFr
 
     names = grouped(classes.select("class", "key1", "key2"), groups).select(
         "key1", "key2", F.col("component.doc_id").alias("component_id"))
-    named = signed.select("class.doc_id", "n_shingles", "key1", "key2").join(names, ["key1", "key2"], "left")
+    named = signed.select("class.*", "n_shingles", "key1", "key2").join(names, ["key1", "key2"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return named.select("doc_id", "n_shingles", component.alias("component_id"),
+    return named.select("doc_id", "text_hash", "n_shingles", component.alias("component_id"),
                         F.col("doc_id").eqNullSafe(component).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFrame:
+    """One document of each group, that with the smallest doc_id, with its columns as they
+    are. Of rows that repeat both doc_id and text, one stays."""
+    copies = near_duplicates(docs, size, percent).where("NOT kept").select("doc_id", "text_hash").distinct()
+    hashed = free_name(docs.columns, "text_hash")
+    named = docs.withColumn(hashed, F.xxhash64("text"))
+    same = named["doc_id"].eqNullSafe(copies["doc_id"]) & (named[hashed] == copies["text_hash"])
+    return named.join(copies, same, "left_anti").dropDuplicates(["doc_id", hashed]).drop(hashed)

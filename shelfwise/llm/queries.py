@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, chat_format, contamination, near_duplicates, quality_rules
+from shelfwise.llm import bpe, chat_format, contamination, line_dedup, near_duplicates, quality_classifier, quality_rules, sharding
 from shelfwise.llm.corpus import pinned, read
 
 
@@ -57,7 +57,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
-    return near_duplicates.near_duplicates(read(spark, data_dir, "documents"))
+    return near_duplicates.near_duplicates(read(spark, data_dir, "documents")).drop("text_hash")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +68,29 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document from a model fitted on four fifths of the labels."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read(spark, data_dir, "labels").select("doc_id", "quality")
+    model = quality_classifier.fit_quality(docs.where(~held_out).join(labels, "doc_id"))
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                         quality_classifier.score_column(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard, of eight, and the place in it that every document goes to."""
+    placed = sharding.shard_by_bytes(read(spark, data_dir, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats passages of earlier ones."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", F.length("text").alias("n_chars"))
+    kept = line_dedup.drop_shared_blocks(docs)
+    return kept.select("doc_id", "n_chars", (F.col("n_chars") - F.length("text")).alias("n_deleted"),
+                       F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
