@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, chat_format, contamination, line_dedup, near_duplicates, quality_classifier, quality_rules, sharding
+from shelfwise.llm import bpe, chat_format, contamination, line_dedup, near_duplicates, quality_classifier, quality_rules, repeats, sharding
 from shelfwise.llm.corpus import pinned, read
 
 
@@ -94,3 +94,18 @@ def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = line_dedup.drop_shared_blocks(docs)
     return kept.select("doc_id", "n_chars", (F.col("n_chars") - F.length("text")).alias("n_deleted"),
                        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def repeated_string_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without strings of 400 bytes that occur twice."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = repeats.repeated_strings(docs).select(
+        "text_hash", F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.coalesce("text", F.lit(""))
+    whole = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.octet_length(text).cast("long").alias("n_bytes"),
+                        F.sha2(text, 256).alias("whole_sha256"))
+    return whole.join(found, "text_hash", "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0).cast("long")).alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0).cast("long")).alias("n_spans"),
+        F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"))
