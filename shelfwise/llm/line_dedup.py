@@ -13,6 +13,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,22 +82,22 @@ def _blocks_column(least: int):
     return blocks
 
 
-def _without_column():
-    @F.arrow_udf("string")
-    def without(texts: pa.Array, deleted: pa.Array) -> pa.Array:
-        kept = []
-        for text, lines in zip(texts, deleted):
-            gone = set(lines.as_py() or ())
-            kept.append("\n".join([x for i, x in enumerate(text.as_py().split("\n")) if i not in gone])
-                        if gone else text.as_py())
-        return pa.array(kept, pa.string())
+def _marks_column():
+    @F.arrow_udf("array<boolean>")
+    def marks(positions: pa.Array, lengths: pa.Array) -> pa.Array:
+        rows = []
+        for at, n in zip(positions.to_pylist(), lengths.to_pylist()):
+            marked = np.zeros(n, bool)
+            marked[at] = True
+            rows.append(marked)
+        return pa.array(rows, pa.list_(pa.bool_()))
 
-    return without
+    return marks
 
 
 def shared_blocks(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
-    """``doc_id``, ``text_hash`` and ``deleted``, the numbers of the lines to delete, for the
-    documents that share a block with an earlier one (a smaller doc_id)."""
+    """``doc_id``, ``text_hash`` and ``deleted``, which tells for each line whether it goes,
+    for the documents that share a block with an earlier one (a smaller doc_id)."""
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     lines = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(key.alias("doc"), F.split("text", "\n").alias("lines"))
     sequences = pinned(lines.select(
@@ -110,8 +111,9 @@ def shared_blocks(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     both = pairs.join(sequences, "doc").join(
         sequences.select(F.col("doc").alias("earlier"), F.col("hashes").alias("others")), "earlier")
     found = both.where(F.aggregate("words", F.lit(0), lambda n, w: n + w) >= least).select(
-        "doc", _blocks_column(least)("hashes", "others", "words").alias("deleted")).where(F.size("deleted") > 0)
-    return found.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("deleted"))).alias("deleted")).select("doc.*", "deleted")
+        "doc", F.size("words").alias("lines"), _blocks_column(least)("hashes", "others", "words").alias("at"))
+    found = found.where(F.size("at") > 0).groupBy("doc", "lines").agg(F.flatten(F.collect_list("at")).alias("at"))
+    return found.select("doc.*", _marks_column()("at", "lines").alias("deleted"))
 
 
 def drop_shared_blocks(docs: DataFrame, least: int = LEAST_WORDS, drop_emptied: bool = False) -> DataFrame:
@@ -123,8 +125,10 @@ def drop_shared_blocks(docs: DataFrame, least: int = LEAST_WORDS, drop_emptied:
     deleted, found = free_name(docs.columns, "deleted"), shared_blocks(docs, least)
     found = found.select(F.col("doc_id").alias("_of"), F.col("text_hash").alias("_hash"), F.col("deleted").alias(deleted))
     same = (docs["doc_id"] == found["_of"]) & (F.xxhash64(docs["text"]) == found["_hash"])
-    joined = docs.join(found, same, "left")
-    changed = joined.where(F.col(deleted).isNotNull()).withColumn("text", _without_column()(docs["text"], found[deleted]))
+    rest = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda line, i: ~F.get(F.col(deleted), i)), "\n")
+    text = F.when(F.col(deleted).isNull(), docs["text"]).otherwise(rest)
+    joined = docs.join(found, same, "left").select(*[
+        text.alias(c) if c == "text" else docs[c] for c in docs.columns], F.col(deleted).isNotNull().alias(deleted))
     if drop_emptied:
-        changed = changed.where(F.col("text") != "")
-    return joined.where(F.col(deleted).isNull()).select(*[docs[c] for c in docs.columns]).union(changed.select(docs.columns))
+        joined = joined.where(~F.col(deleted) | (F.col("text") != ""))
+    return joined.drop(deleted)
