@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.words import utf8, word_hashes
 
 PASSAGE_WORDS = 40
-MOST_LABELLED = 6_000
+MOST_LABELLED = 4_000
 _HIDDEN, _GATE = 16, 8
 _CHUNK = 1 << 20
 
@@ -128,11 +128,12 @@ class AttentionModel:
         return self.forward(features, counts)["score"]
 
 
-def fit_quality(labelled: DataFrame, most: int = MOST_LABELLED) -> AttentionModel:
-    """Fit on the columns ``text`` and ``quality`` (0 or 1), on at most ``most`` rows chosen
-    by a hash of the text. Without any labelled row, the model stays as it starts."""
-    rows = labelled.where("quality IS NOT NULL").select("text", F.col("quality").cast("double")).orderBy(
-        F.xxhash64("text"), "quality").limit(most).collect()
+def fit_quality(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> AttentionModel:
+    """Fit on documents with a ``quality`` of 0 or 1 in ``labels``, on at most ``most`` labels
+    chosen by a hash of doc_id. Without any labelled document, the model stays as it starts."""
+    sample = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").dropDuplicates(["doc_id"]).orderBy(
+        F.xxhash64("doc_id")).limit(most).select("doc_id", F.col("quality").cast("double"))
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "quality").collect()
     model = AttentionModel()
     return model.fit([(r.text or "").encode() for r in rows], np.array([r.quality for r in rows])) if rows else model
 

@@ -75,7 +75,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = read(spark, data_dir, "labels").select("doc_id", "quality")
-    model = quality_classifier.fit_quality(docs.where(~held_out).join(labels, "doc_id"))
+    model = quality_classifier.fit_quality(docs, labels.where(~held_out))
     scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
                          quality_classifier.score_column(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
