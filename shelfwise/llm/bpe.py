@@ -128,7 +128,7 @@ class BytePairEncoder:
         #: The packed ids of a word.
         self.words = _Recent(self.encode_word, CACHED_WORDS)
         #: The packed ids of what follows a single space, up to the next one.
-        self.spaced = _Recent(lambda rest: b"".join([self.words[w] for w in self.split_words(" " + rest)]), CACHED_CHUNKS)
+        self.spaced = _Recent(self.encode_spaced, CACHED_CHUNKS)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_words = regex.compile(WORDS).findall
         self.split_special = regex.compile(
@@ -149,6 +149,14 @@ class BytePairEncoder:
                          if all(c in byte_of for c in t)}
         self.bytes_of |= {i: s.encode() for s, i in self.special.items()}
 
+    def encode_spaced(self, rest: str) -> bytes:
+        """The ids of a space and what follows it; most often one word and a stop."""
+        if rest.isalpha():
+            return self.words[" " + rest]
+        if rest[:-1].isalpha() and rest[-1] in ",.":
+            return self.words[" " + rest[:-1]] + self.words[rest[-1]]
+        return b"".join([self.words[w] for w in self.split_words(" " + rest)])
+
     def encode_word(self, word: str) -> bytes:
         """The ids of a word, as the bytes of an int32 array."""
         spelled = word.encode().decode("latin-1").translate(self.letters)
