@@ -19,7 +19,7 @@ def incremental_enrich_restart(spark: SparkSession, data_dir: str,
     raw = read_raw(spark, data_dir)
     width = batch_days * 86400
     # Batch numbers only mean something for one width, so each width keeps its own state.
-    base = dataset_zone(spark, data_dir, "incremental", f"width={width}")
+    base = dataset_zone(spark, data_dir, "incremental", f"seconds={width}")
     table, progress = base + "/enriched", base + "/progress"
     while incremental.run_increment(spark, raw.dept_sales, raw.weekly_context, raw.stores,
                                     table, progress, width, batches_per_run):
@@ -34,7 +34,7 @@ def streaming_store_week_totals(spark: SparkSession, data_dir: str) -> DataFrame
     The checkpoint and the totals table live in the storage zone, so a restart resumes
     after the last committed micro-batch.
     """
-    base = dataset_zone(spark, data_dir, "streaming", "store_week_totals")
+    base = dataset_zone(spark, data_dir, "streaming", "week_totals")
     source = table_path(data_dir, "dept_sales")
     # A file stream reads folders or globs; a bracket glob matches the one sales file.
     glob = source[:-1] + "[" + source[-1] + "]"

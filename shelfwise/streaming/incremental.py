@@ -11,10 +11,15 @@ Each run enriches the pending batches (in one Spark job), writes them into their
 ``arrival_batch`` partitions of the table (replacing those partitions only), and then
 records them in the progress log. A stop between the two steps leaves batches written
 but not recorded; the next run rewrites them, and readers only see recorded batches.
+
+A batch's window can still fill, or gain late files, after it was recorded. The log
+therefore keeps how many lines each batch had; a batch whose count has changed since is
+pending again, and its partition is replaced.
 """
 
 from __future__ import annotations
 
+import time
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,41 +35,31 @@ def arrival_batch(width_seconds: int) -> F.Column:
     return F.floor(F.unix_seconds("loaded_at") / width_seconds).cast("long")
 
 
-def committed_batches(spark: SparkSession, progress_path: str) -> set[int]:
+def committed_batches(spark: SparkSession, progress_path: str) -> dict[int, int]:
+    """The recorded batches, each with the number of lines it had when last recorded."""
     try:
         log = spark.read.parquet(progress_path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return set()
+            return {}
         raise
-    return {r[0] for r in log.select("arrival_batch").distinct().collect()}
+    return dict(log.groupBy("arrival_batch").agg(F.max_by("lines", "recorded")).collect())
 
 
 def pending_batches(spark: SparkSession, sales: DataFrame, progress_path: str,
-                    width_seconds: int = WEEK_SECONDS, before: datetime | None = None) -> list[int]:
-    """Arrival batches present in ``sales`` and not yet recorded, oldest first.
-
-    Runs record the oldest pending batches together, so the recorded batches are always a
-    prefix; only lines after the last recorded batch are scanned, a filter on
-    ``loaded_at`` that Parquet row-group statistics turn into skipped reads for a feed
-    stored in arrival order. With ``before``, only batches that end by then are pending
-    (for a live feed, whose current batch is still filling). Only the batch numbers (one
-    per ``width_seconds`` of arrival time) reach the Spark driver.
+                    width_seconds: int = WEEK_SECONDS, before: datetime | None = None) -> dict[int, int]:
+    """Arrival batches of ``sales`` that are not recorded with their present number of
+    lines, oldest first, each with that number.
+
+    Counting reads ``loaded_at`` alone. With ``before``, only batches that end by then are
+    pending (for a live feed, to take a batch once it has closed). Only a count for every
+    ``width_seconds`` of arrival time reaches the Spark driver.
     """
     done = committed_batches(spark, progress_path)
-    lines = sales
-    if done:
-        start = (max(done) + 1) * width_seconds
-        lines = lines.where(F.col("loaded_at") >= F.timestamp_seconds(F.lit(start)))
-    if before is not None:
-        lines = lines.where(F.col("loaded_at") < F.lit(before))
-    present = [r[0] for r in lines.select(arrival_batch(width_seconds).alias("b"))
-               .where(F.col("b").isNotNull()).distinct().collect()]
-    last_full = None
+    counts = sales.groupBy(arrival_batch(width_seconds).alias("b")).count().where(F.col("b").isNotNull())
     if before is not None:
-        last_full = int(before.timestamp()) // width_seconds - 1
-    return sorted(b for b in present
-                  if b not in done and (last_full is None or b <= last_full))
+        counts = counts.where(F.col("b") < int(before.timestamp()) // width_seconds)
+    return {b: n for b, n in sorted(counts.collect()) if done.get(b) != n}
 
 
 def run_increment(spark: SparkSession, sales: DataFrame, context: DataFrame, stores: DataFrame,
@@ -76,9 +71,8 @@ def run_increment(spark: SparkSession, sales: DataFrame, context: DataFrame, sto
     The batch number travels with each line through the enrichment: copies of a line
     share it, so de-duplicating the tagged rows still counts each line once.
     """
-    todo = pending_batches(spark, sales, progress_path, width_seconds, before)
-    if max_batches is not None:
-        todo = todo[:max_batches]
+    counts = pending_batches(spark, sales, progress_path, width_seconds, before)
+    todo = list(counts)[:max_batches]
     if not todo:
         return []
     lo, hi = todo[0], todo[-1]
@@ -91,7 +85,8 @@ def run_increment(spark: SparkSession, sales: DataFrame, context: DataFrame, sto
                          dedupe=True).select(*ENRICHED_COLUMNS, "arrival_batch")
     (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("arrival_batch").parquet(table_path))
-    spark.createDataFrame([(b,) for b in todo], "arrival_batch long") \
+    now = time.time_ns()
+    spark.createDataFrame([(b, counts[b], now) for b in todo], "arrival_batch long, lines long, recorded long") \
         .write.mode("append").parquet(progress_path)
     return todo
 

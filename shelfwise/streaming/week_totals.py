@@ -1,55 +1,80 @@
 """Weekly sales totals per store, kept current by a Structured Streaming query.
 
-Lines are read as a file stream. Lines identical in every column are one delivery: they
-share their ``loaded_at``, so a de-duplication watermarked on ``loaded_at`` recognises a
-copy that arrives in a later micro-batch, and its state is dropped once the feed has
-moved a full ``dedupe_delay`` past that arrival time. The weekly totals are a stateful
-aggregation on (store, week_date) with no watermark: a line for an old week, however
-late, updates that week.
-
-The sink is idempotent. Each micro-batch writes the totals it changed into its own
-``batch_id=N`` partition, replacing that partition; after a crash Spark replays the batch
-from its checkpoint with the same input and state, so the rewrite yields the same rows.
-The current table is, per key, the row of the latest batch (``read_week_totals``).
+Lines are read as a file stream. Lines identical in every column are one delivery and
+count once, however far apart the copies land; a new line counts however late it is. To
+tell the two apart, each micro-batch is compared with the lines stored so far that have the
+same arrival month, and only the new ones are stored. So the stream keeps no state of its own
+that grows with the feed, and no watermark discards a line.
+
+A table of totals lives in one folder with three parts:
+
+* ``lines``: the distinct lines, by arrival month and micro-batch;
+* ``changes``: what each micro-batch added to the totals of a store and week;
+* ``totals``: the published table, one row per store and week.
+
+Every part of a micro-batch replaces what an earlier attempt at the same batch wrote, so a
+batch that Spark replays after a crash leaves the same rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.functions.exprs import money, money_sum_cents
 from shelfwise.sources.schemas import DEPT_SALES, LINE_COLUMNS
 
 
-def week_totals(lines: DataFrame, dedupe_delay: str = "1 day") -> DataFrame:
-    """Running (store, week_date) totals over distinct lines; works on a stream or a table.
+def week_totals(lines: DataFrame) -> DataFrame:
+    """(store, week_date) totals over distinct lines.
 
     ``week_cents`` is the exact total in cents (null when every line's sales are null)
     and ``lines`` the number of distinct lines.
     """
-    distinct = lines.withWatermark("loaded_at", dedupe_delay).dropDuplicates(LINE_COLUMNS)
-    return distinct.groupBy("store", "week_date").agg(
+    return lines.select(LINE_COLUMNS).dropDuplicates().groupBy("store", "week_date").agg(
         money_sum_cents("weekly_sales").alias("week_cents"),
         F.count(F.lit(1)).alias("lines"),
     )
 
 
-def _partition_writer(table_path: str):
+def _batch_writer(table_path: str):
+    stored_lines, changes = f"{table_path}/lines", f"{table_path}/changes"
+    stored_schema = T.StructType([*(DEPT_SALES[c] for c in LINE_COLUMNS),
+                                  T.StructField("arrival_month", T.DateType()), T.StructField("batch_id", T.LongType())])
+
+    def replace(df: DataFrame, path: str, *parts: str) -> None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(table_path))
+        spark = batch.sparkSession
+        arrived = batch.select(*LINE_COLUMNS, F.trunc("loaded_at", "month").alias("arrival_month")).dropDuplicates()
+        if batch_id:
+            known = spark.read.schema(stored_schema).parquet(stored_lines).where(F.col("batch_id") < batch_id)
+            same = reduce(lambda a, b: a & b, [
+                arrived[c].eqNullSafe(known[c]) for c in [*LINE_COLUMNS, "arrival_month"]])
+            arrived = arrived.join(known, same, "left_anti")
+        # Rebalancing writes few files for a small month and splits a large one.
+        arrived = arrived.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", F.col("arrival_month"))
+        replace(arrived, stored_lines, "arrival_month", "batch_id")
+        new = spark.read.schema(stored_schema).parquet(stored_lines).where(F.col("batch_id") == batch_id)
+        replace(week_totals(new).withColumn("batch_id", F.lit(batch_id)), changes, "batch_id")
+        totals = spark.read.parquet(changes).groupBy("store", "week_date").agg(
+            F.sum("week_cents").alias("week_cents"), F.sum("lines").alias("lines"))
+        totals.write.mode("overwrite").parquet(f"{table_path}/totals")
+
     return write
 
 
 def start_week_totals(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                       max_files_per_trigger: int | None = None, available_now: bool = True,
-                      processing_time: str | None = None, dedupe_delay: str = "1 day") -> StreamingQuery:
+                      processing_time: str | None = None) -> StreamingQuery:
     """Start the stream from ``source`` (a folder, or a glob, of Parquet sales files).
 
-    Progress and state live in ``checkpoint``; restarting with the same checkpoint
+    Progress lives in ``checkpoint``; restarting with the same checkpoint
     resumes after the last committed micro-batch. ``available_now`` processes what has
     landed and stops; otherwise the query runs every ``processing_time``.
     """
@@ -57,8 +82,8 @@ def start_week_totals(spark: SparkSession, source: str, table_path: str, checkpo
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.parquet(source)
-    writer = (week_totals(lines, dedupe_delay).writeStream.outputMode("update")
-              .foreachBatch(_partition_writer(table_path))
+    writer = (lines.writeStream
+              .foreachBatch(_batch_writer(table_path))
               .option("checkpointLocation", checkpoint))
     if available_now and processing_time is None:
         writer = writer.trigger(availableNow=True)
@@ -68,9 +93,6 @@ def start_week_totals(spark: SparkSession, source: str, table_path: str, checkpo
 
 
 def read_week_totals(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current totals: per (store, week_date), the row of the latest micro-batch."""
-    changes = spark.read.parquet(table_path)
-    latest = changes.groupBy("store", "week_date").agg(
-        F.max_by(F.struct("week_cents", "lines"), "batch_id").alias("t"))
-    return latest.select("store", "week_date", money("t.week_cents").alias("week_sales"),
-                         F.col("t.lines").alias("lines"))
+    """The published totals: one row per store and week."""
+    totals = spark.read.parquet(f"{table_path}/totals")
+    return totals.select("store", "week_date", money("week_cents").alias("week_sales"), "lines")

@@ -32,7 +32,7 @@ def test_incremental_enrichment_resumes_without_loss_or_repeats(spark, tmp_path)
     assert len(done) == 2
     # A stop after writing the next batch but before recording it: its partition holds
     # rows (here every enriched row, twice) that readers must ignore and a rerun replace.
-    nxt = incremental.pending_batches(spark, sales, progress, width)[0]
+    nxt = next(iter(incremental.pending_batches(spark, sales, progress, width)))
     junk = enrich(sales, context, stores).withColumn("arrival_batch", F.lit(nxt).cast("long"))
     (junk.union(junk).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("arrival_batch").parquet(table))
@@ -66,9 +66,12 @@ def test_stream_totals_survive_restarts_and_match_batch(spark, tmp_path):
     assert len([f for f in (tmp_path / "src").iterdir() if f.name.endswith(".parquet")]) == 4
     q = week_totals.start_week_totals(spark, src, table, ck, max_files_per_trigger=1)
     q.awaitTermination()
-    assert len({r.batch_id for r in spark.read.parquet(table).select("batch_id").collect()}) >= 3
-    # A copy of an early line lands later, in a file of its own: counted once.
-    lines.limit(1).write.mode("append").parquet(src)
+    assert len({r.batch_id for r in spark.read.parquet(f"{table}/changes").select("batch_id").collect()}) >= 3
+    # A copy of an early line lands later, in a file of its own: counted once. A new line
+    # with an arrival time long past lands with it: counted as well.
+    late = spark.createDataFrame([(9, 1, FRI, 5.0, False, ts(2020, 1, 1))], DEPT_SALES)
+    lines.limit(1).union(late).write.mode("append").parquet(src)
+    lines = lines.union(late)
     q = week_totals.start_week_totals(spark, src, table, ck, max_files_per_trigger=1)
     q.awaitTermination()
     got = sorted(week_totals.read_week_totals(spark, table).collect(), key=str)
@@ -86,3 +89,17 @@ def test_a_live_feed_waits_for_batches_to_close(spark, tmp_path):
     assert pending and all((b + 1) * width <= cutoff.timestamp() for b in pending)
     everything = incremental.pending_batches(spark, sales, progress, width)
     assert set(pending) < set(everything)
+
+
+def test_lines_that_land_in_a_recorded_window_are_added(spark, tmp_path):
+    sales = sample_lines(spark)
+    context = spark.createDataFrame([(1, FRI, False) + (2.0,) * 9], WEEKLY_CONTEXT)
+    stores = spark.createDataFrame([(1, "A", 100), (2, "B", 200)], STORES)
+    feed, table, progress = (str(tmp_path / x) for x in ("feed", "t", "p"))
+    for part in range(3):  # every part has lines of every window
+        sales.where(F.pmod(F.xxhash64("loaded_at"), F.lit(3)) == part).write.mode("append").parquet(feed)
+        landed = spark.read.schema(DEPT_SALES).parquet(feed)
+        assert incremental.run_increment(spark, landed, context, stores, table, progress, 91 * 86400)
+        assert not incremental.run_increment(spark, landed, context, stores, table, progress, 91 * 86400)
+        got = sorted(incremental.read_increments(spark, table, progress).collect(), key=str)
+        assert got == sorted(enrich(landed, context, stores).collect(), key=str)
