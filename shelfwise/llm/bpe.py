@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Bounds of the caches in each Python worker; a full cache starts afresh.
-CACHED_WORDS = 700_000
-CACHED_CHUNKS = 200_000
-COMPARED_PAIRS = 400_000
+CACHED_WORDS = 500_000
+CACHED_CHUNKS = 150_000
+COMPARED_PAIRS = 200_000
 
 
 def _byte_letters() -> list[str]:
