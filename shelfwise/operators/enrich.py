@@ -4,19 +4,19 @@ Each distinct sales line gets the weekly context of its store and week (matched
 week and holiday flag, so a line whose flag disagrees finds none), the attributes of its
 store, calendar parts and the markdown total; missing context values become 0.0.
 
-Plan shape. The fact table is shuffled once, on (store, week_date, is_holiday):
+Plan shape. The fact table is shuffled once, on (store, week_date, is_holiday) and a salt:
 
 1. the distinct context keys of the lines are collected (a map-side aggregate, so only
    one small row per store-week crosses the network) and joined with the context and the
    store attributes; this side is about the size of the context table;
-2. the lines are hash-partitioned on the keys, and identical lines are dropped inside
-   those partitions: the keys are a subset of the line columns, so copies of a line
-   always meet in one partition and the de-duplication needs no shuffle of its own;
+2. the lines are hash-partitioned on the keys and a salt drawn from the whole line, and
+   identical lines are dropped inside those partitions: copies of a line share keys and
+   salt, so they always meet and the de-duplication needs no shuffle of its own;
 3. the join to the per-key table reuses that partitioning, so the lines are not moved
    again.
 
-A store with a large share of the rows does not make a hot partition: its lines still
-spread over its weeks, and the join key includes the week.
+A store with a large share of the rows spreads over its weeks, and each of its weeks over
+``SALTS`` partitions.
 """
 
 from __future__ import annotations
@@ -35,6 +35,10 @@ from shelfwise.sources.schemas import (
 )
 
 
+#: Parts that the lines of one store, week and flag are spread over.
+SALTS = 8
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Rows identical in every column counted once (nulls equal to nulls)."""
     return df.dropDuplicates()
@@ -81,17 +85,23 @@ def enrich_rows(rows: DataFrame, context: DataFrame, stores: DataFrame,
     """Attach context, store attributes, calendar parts and markdown total to rows keyed by
     (store, week_date, is_holiday), optionally dropping identical rows first.
 
-    With ``dedupe`` the rows are partitioned on the keys once; both the de-duplication
-    and the join run on that partitioning.
+    With ``dedupe`` the rows are partitioned once, on the keys and a salt drawn from the
+    whole row; both the de-duplication and the join run on that partitioning. Identical rows
+    share a salt, while the many lines of one large store and week spread over ``SALTS``
+    partitions, for each of which the small table of keys is repeated.
     """
     require_columns(rows, CONTEXT_KEYS, "rows")
     require_columns(context, REQUIRED_COLUMNS["weekly_context"], "weekly_context")
     require_columns(stores, REQUIRED_COLUMNS["stores"], "stores")
     keys = rows.select(*CONTEXT_KEYS).distinct()
     per_key = context_for_keys(keys, context, stores)
+    on = list(CONTEXT_KEYS)
     if dedupe:
-        rows = rows.repartition(*CONTEXT_KEYS).dropDuplicates()
-    joined = rows.join(per_key, CONTEXT_KEYS, "left")
+        on.append("_salt")
+        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int"))
+        rows = rows.repartition(*on).dropDuplicates()
+        per_key = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    joined = rows.join(per_key, on, "left").drop("_salt")
     out = add_markdown_total(add_calendar(joined))
     return fill_context(out, fill)
 

@@ -16,14 +16,11 @@ def executed(df) -> str:
 
 
 def fact_exchanges(plan: str) -> int:
-    """Exchanges fed directly by a scan of the sales lines with all six columns."""
-    lines = plan.split("\n")
-    count = 0
-    for i, line in enumerate(lines):
-        if "Exchange" in line and i + 1 < len(lines) and "dept_sales.parquet" in lines[i + 1] \
-                and "loaded_at" in lines[i + 1]:
-            count += 1
-    return count
+    """Exchanges fed by a scan of the sales lines with all six columns, directly or through
+    a projection."""
+    lines = [x for x in plan.split("\n") if not re.match(r"[\s:+*()\d-]*Project ", x)]
+    return sum("Exchange" in line and "dept_sales.parquet" in below and "loaded_at" in below
+               for line, below in zip(lines, lines[1:]))
 
 
 @pytest.mark.parametrize("name", ["store_sales_stats", "sales_cube", "store_volatility",
