@@ -1,10 +1,11 @@
 """Exact byte-level BPE by dynamic programming over prefixes.
 
 Applying merge rules one by one rescans a word after every merge. Here each prefix of a
-word gets its last token at once. An Aho-Corasick automaton over the vocabulary lists the
-tokens that end at a position. Exactly one of them may follow the last token of the prefix
-before it: the one whose boundary no merge rule ever crosses (``_Merges.first_crossing``). Back
-pointers from the end of the word then give the ids that the merge rules would give.
+word gets its last token at once. An Aho-Corasick automaton over the vocabulary finds the
+longest token that ends at a position; the others are suffixes of it. Exactly one of them may
+follow the last token of the prefix before it: the one whose boundary no merge rule ever
+crosses (``_Merges.first_crossing``). Back pointers from the end of the word then give the ids
+that the merge rules would give. Prefixes that no back pointer can reach are left out.
 
 Texts are cut at special tokens first, then into words by the tokenizer's split pattern;
 merges never cross words, so every word is encoded once and kept in a bounded cache.
@@ -24,12 +25,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.corpus import free_name
+
 #: The split pattern of byte-level BPE vocabularies of this family.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Bounds of the caches in each Python worker; a full cache starts afresh.
-CACHED_WORDS = 500_000
-CACHED_CHUNKS = 150_000
+CACHED_WORDS = 150_000
+CACHED_CHUNKS = 500_000
+#: Longer words have their prefixes solved in order, which keeps the recursion shallow.
+LONG_WORD = 200
 COMPARED_PAIRS = 200_000
 
 
@@ -91,8 +96,8 @@ class _Merges:
         return found
 
 
-#: White space beside white space or at either end of a text, where spaces need a closer look.
-white_run = re.compile(r"\s\s|^\s|\s\Z").search
+#: White space before more of it or at the end of a text, where words need a closer look.
+white_run = re.compile(r"\s(?!\S)").search
 
 
 class _Recent(dict):
@@ -142,19 +147,23 @@ class BytePairEncoder:
         #: Whether the merge rules leave two tokens side by side as they are.
         self.apart = _Recent(lambda pair: self.merges.first_crossing(*pair) is None, COMPARED_PAIRS)
         for token in self.packed:
-            self.automaton.add_word(token, (token, len(token)))
+            self.automaton.add_word(token, token)
         self.automaton.make_automaton()
+        #: The longest token that is a proper suffix of a token.
+        self.shorter = {t: next(t[i:] for i in range(1, len(t)) if t[i:] in self.packed)
+                        for t in self.packed if len(t) > 1}
         byte_of = {c: b for b, c in enumerate(letters)}
-        self.bytes_of = {i: bytes(byte_of[c] for c in t) for t, i in self.ids.items()
-                         if all(c in byte_of for c in t)}
-        self.bytes_of |= {i: s.encode() for s, i in self.special.items()}
+        bytes_of = {i: bytes(byte_of[c] for c in t) for t, i in self.ids.items() if all(c in byte_of for c in t)}
+        bytes_of |= {i: s.encode() for s, i in self.special.items()}
+        #: The bytes of every id, in the order of ids.
+        self.bytes_of = pa.array([bytes_of.get(i) for i in range(max(bytes_of) + 1)], pa.binary())
 
     def encode_spaced(self, rest: str) -> bytes:
         """The ids of a space and what follows it; most often one word and a stop."""
         if rest.isalpha():
-            return self.words[" " + rest]
+            return self.encode_word(" " + rest)
         if rest[:-1].isalpha() and rest[-1] in ",.":
-            return self.words[" " + rest[:-1]] + self.words[rest[-1]]
+            return self.spaced[rest[:-1]] + self.words[rest[-1]]
         return b"".join([self.words[w] for w in self.split_words(" " + rest)])
 
     def encode_word(self, word: str) -> bytes:
@@ -162,19 +171,31 @@ class BytePairEncoder:
         spelled = word.encode().decode("latin-1").translate(self.letters)
         if spelled in self.packed:
             return self.packed[spelled]
-        last: list[str] = [""] * (len(spelled) + 1)
-        apart = self.apart
-        for end, (token, length) in self.automaton.iter(spelled):
-            if not last[end]:  # last[-1] is the empty prefix
-                before = last[end - length]
-                if not before or apart[before, token]:
-                    last[end] = token
-        found, end = [], len(spelled) - 1
+        # Matches of one end come longest first, so read backwards the longest one stays.
+        longest = dict([*self.automaton.iter(spelled)][::-1])
+        last: dict[int, str] = {}
+        end = len(spelled) - 1
+        if end > LONG_WORD:
+            for i in range(end):
+                self.last_token(i, longest, last)
+        self.last_token(end, longest, last)
+        found = []
         while end >= 0:
             found.append(self.packed[last[end]])
             end -= len(last[end])
         return b"".join(found[::-1])
 
+    def last_token(self, end: int, longest: dict[int, str], last: dict[int, str]) -> str:
+        """The last token of the prefix that ends at ``end``, also kept in ``last``."""
+        token = longest[end]
+        while (before := end - len(token)) >= 0:
+            previous = last.get(before) or self.last_token(before, longest, last)
+            if self.apart[previous, token]:
+                break
+            token = self.shorter[token]
+        last[end] = token
+        return token
+
     def encode(self, text: str) -> bytes:
         """The ids of a text, as the bytes of an int32 array."""
         parts = []
@@ -183,15 +204,35 @@ class BytePairEncoder:
                 parts.append(np.int32(self.special[part]).tobytes())
             elif white_run(part):
                 parts += [self.words[w] for w in self.split_words(part)]
-            else:  # each space starts a new word, whatever surrounds it
-                first, *rest = part.split(" ")
-                parts += [self.words[w] for w in self.split_words(first)]
-                parts += [self.spaced[x] for x in rest]
+            else:  # each space starts a new word and each line break is one, whatever surrounds them
+                for i, line in enumerate(part.split("\n")):
+                    first, *rest = line.split(" ")
+                    parts += [self.words[w] for w in (["\n"] if i else []) + self.split_words(first)]
+                    parts += [self.spaced[x] for x in rest]
         return b"".join(parts)
 
-    def decode(self, ids: list[int]) -> str:
-        table = self.bytes_of
-        return b"".join([table[i] for i in ids]).decode("utf-8", "replace")
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; a null text has none."""
+        packed = [self.encode(t.as_py() or "") for t in texts]
+        offsets = np.zeros(len(packed) + 1, np.int32)
+        np.cumsum([len(p) // 4 for p in packed], out=offsets[1:])
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+    def decode_all(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; bytes that are no UTF-8 become U+FFFD, a null list
+        an empty text."""
+        ends = np.zeros(len(ids) + 1, np.int64)
+        np.cumsum(ids.value_lengths().fill_null(0), out=ends[1:])
+        pieces = self.bytes_of.take(ids.flatten())
+        if not len(pieces):
+            return pa.array([""] * len(ids), pa.string())
+        _, starts, data = pieces.buffers()  # the pieces lie one after the other already
+        joined = pa.Array.from_buffers(pa.binary(), len(ids), [
+            None, pa.py_buffer(np.frombuffer(starts, np.int32)[ends]), data])
+        try:
+            return joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([t.as_py().decode("utf-8", "replace") for t in joined], pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -206,31 +247,26 @@ def read_tokenizer(path: str) -> str:
 
 
 def encode_column(spark: SparkSession, text: Column, tokenizer_json: str) -> Column:
-    """Token ids of a text column as ``array<int>``; a null text has no ids."""
+    """A text column's ``token_ids`` and ``decoded_text``, the text read back from them, as
+    a struct; a null text has no ids."""
     shared = spark.sparkContext.broadcast(tokenizer_json)
 
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<token_ids: array<int>, decoded_text: string>")
+    def encoded(texts: pa.Array) -> pa.Array:
         encoder = _encoder(shared.value)
-        packed = [encoder.encode(t.as_py() or "") for t in texts]
-        offsets = np.zeros(len(packed) + 1, np.int32)
-        np.cumsum([len(p) // 4 for p in packed], out=offsets[1:])
-        values = pa.array(np.frombuffer(b"".join(packed), np.int32))
-        return pa.ListArray.from_arrays(pa.array(offsets), values)
+        ids = encoder.encode_all(texts)
+        return pa.StructArray.from_arrays([ids, encoder.decode_all(ids)], ["token_ids", "decoded_text"])
 
-    return ids(text)
+    return encoded(text)
 
 
 def decode_column(spark: SparkSession, ids: Column, tokenizer_json: str) -> Column:
-    """The text that token ids stand for; bytes that are no UTF-8 become U+FFFD, a null
-    array an empty text."""
+    """The text that a column of token ids stands for, see ``BytePairEncoder.decode_all``."""
     shared = spark.sparkContext.broadcast(tokenizer_json)
 
     @F.arrow_udf("string")
     def texts(arrays: pa.Array) -> pa.Array:
-        encoder = _encoder(shared.value)
-        return pa.array([encoder.decode(a.values.to_numpy().tolist() if a.is_valid else [])
-                         for a in arrays], pa.string())
+        return _encoder(shared.value).decode_all(arrays)
 
     return texts(ids)
 
@@ -238,6 +274,6 @@ def decode_column(spark: SparkSession, ids: Column, tokenizer_json: str) -> Colu
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Every row of ``docs`` with ``token_ids`` and ``decoded_text``, the text read back
     from those ids. Columns of these names are replaced; null texts count as empty."""
-    spark, spec = docs.sparkSession, read_tokenizer(tokenizer_path)
-    encoded = docs.withColumn("token_ids", encode_column(spark, F.col("text"), spec))
-    return encoded.withColumn("decoded_text", decode_column(spark, F.col("token_ids"), spec))
+    encoded = free_name(docs.columns, "encoded")
+    whole = docs.withColumn(encoded, encode_column(docs.sparkSession, F.col("text"), read_tokenizer(tokenizer_path)))
+    return whole.withColumns({c: F.col(encoded)[c] for c in ("token_ids", "decoded_text")}).drop(encoded)

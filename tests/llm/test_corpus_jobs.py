@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,10 +51,13 @@ def test_bpe_gives_the_ids_of_the_merge_rules(docs, empty, texts):
     exact, own = Tokenizer.from_file(path), bpe.BytePairEncoder(bpe.read_tokenizer(path))
     draw = random.Random(4)
     pieces = ["a", "the", "ing", " ", "  ", "\n", "é", "<|endoftext|>", "'s", "12", "!!", "tion", "日本", " "]
-    for text in [t or "" for _, t in texts] + ["".join(draw.choices(pieces, k=20)) for _ in range(2000)]:
-        ids = np.frombuffer(own.encode(text), np.int32).tolist()
-        assert ids == exact.encode(text, add_special_tokens=False).ids
-        assert own.decode(ids) == text
+    tried = [t or "" for _, t in texts] + ["".join(draw.choices(pieces, k=20)) for _ in range(2000)]
+    tried += ["".join(words(5, 900)), "ab" * 3000]  # words far longer than any recursion may go
+    ids = own.encode_all(pa.array(tried))
+    assert ids.to_pylist() == [exact.encode(t, add_special_tokens=False).ids for t in tried]
+    assert own.decode_all(ids).to_pylist() == tried
+    half = exact.encode("日", add_special_tokens=False).ids[:1]
+    assert own.decode_all(pa.array([half, None, []], pa.list_(pa.int32()))).to_pylist() == [exact.decode(half), "", ""]
     got = bpe.encode_documents(docs, path)
     assert got.where(F.col("decoded_text") != F.coalesce("text", F.lit(""))).count() == 0
     assert bpe.encode_documents(empty, path).count() == 0
