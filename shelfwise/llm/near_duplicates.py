@@ -6,8 +6,10 @@
 2. Classes that agree in a whole band of minima share a bucket. First each class is compared
    only with the first of its bucket, a number of pairs that is linear in the bucket's size.
    As near copies mostly descend from one text, this links most of them.
-3. Classes of one bucket that are still in different components are compared pair by pair,
-   so no link between different texts is lost to the shortcut of step 2.
+3. Classes of buckets that still hold several components are joined on their rarest
+   shingles. Two sets that are alike enough must share one of these, at a place that leaves
+   room for all they have in common, so no link between different texts is lost to the
+   shortcut of step 2, and members of a large bucket that are not alike enough rarely meet.
 4. Connected components of the confirmed links are the groups of near duplicates.
 
 With 16 bands of 4 minima, a pair at the similarity threshold of 0.85 is missed with a
@@ -26,6 +28,9 @@ from shelfwise.llm.corpus import free_name, pinned
 from shelfwise.llm.words import mixed, shingle_sets, utf8
 
 BANDS, ROWS = 16, 4
+#: Shingles are counted by this many of their hash values, whatever the size of the corpus.
+#: The counts only decide an order, so shingles that share a count do no harm.
+_CELLS = 1 << 16
 _CHUNK = 1 << 18
 
 
@@ -93,6 +98,56 @@ def _similar_column(size: int, percent: int):
     return similar
 
 
+def _shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
+    """How many sets have a shingle of each cell."""
+    def count(batches):
+        total = np.zeros(_CELLS, np.int64)
+        for batch in batches:
+            for text in utf8(batch.column(0)):
+                total += np.bincount(shingle_sets([text], size)[0] % np.uint64(_CELLS), minlength=_CELLS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(_CELLS)), pa.array(total)], ["cell", "n"])
+
+    found = texts.select("text").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
+    counts = np.zeros(_CELLS, np.int64)
+    for row in found.collect():
+        counts[row.cell] = row.n
+    return counts
+
+
+def _rarest_column(texts: DataFrame, size: int, percent: int):
+    """The rarest shingles of a text, in one order for all texts, so many that a set of at
+    most the same size that is alike enough has one of them."""
+    shared = texts.sparkSession.sparkContext.broadcast(_shingle_counts(texts, size))
+
+    @F.arrow_udf("array<bigint>")
+    def rarest(column: pa.Array) -> pa.Array:
+        found = []
+        for text in utf8(column):
+            own = shingle_sets([text], size)[0]
+            order = np.lexsort((own, shared.value[own % np.uint64(_CELLS)]))
+            found.append(own[order[:len(own) + 1 - -(-percent * len(own) // 100)]].view(np.int64))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    return rarest
+
+
+def _sharing_rare_shingles(classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of classes in different components that may be alike enough, the larger
+    set first. ``classes`` has ``class``, ``n_shingles``, ``component`` and ``text``."""
+    rare = pinned(classes.select("class", "n_shingles", "component", F.posexplode(
+        _rarest_column(classes, size, percent)("text")).alias("place", "shingle")))
+    a, b = (rare.select("shingle", F.struct("n_shingles", "class").alias(f"rank_{s}"), F.col("component").alias(f"component_{s}"),
+                        (F.col("n_shingles") - F.col("place")).alias(f"left_{s}")) for s in "ab")
+    n_a, n_b = F.col("rank_a.n_shingles"), F.col("rank_b.n_shingles")
+    # Alike sets have at least percent / (100 + percent) of their summed sizes in common. The
+    # first shingle they share, in the common order, leaves that many in both.
+    b = b.where(F.col("left_b") * (100 + percent) >= 2 * percent * n_b)
+    return a.join(b, "shingle").where(
+        (F.col("rank_a") > F.col("rank_b")) & (F.col("component_a") != F.col("component_b")) & (n_b * 100 >= n_a * percent)
+        & (F.least("left_a", "left_b") * (100 + percent) >= percent * (n_a + n_b))
+    ).selectExpr("rank_a.class a", "rank_b.class b").distinct()
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of classes whose full shingle sets are alike, saved."""
     texts = texts.withColumnRenamed("class", "_of")
@@ -115,7 +170,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFr
     classes = pinned(signed.where("n_shingles > 0 AND class.doc_id IS NOT NULL").groupBy("key1", "key2").agg(
         F.min("class").alias("class"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")))
 
-    members = classes.select("class", "n_shingles", "bands", F.posexplode("bands").alias("band", "bucket"))
+    members = classes.select("class", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
     first = members.groupBy("band", "bucket").agg(
         F.min(F.struct("class", "n_shingles")).alias("first"), F.count("*").alias("n")).where("n > 1")
 
@@ -134,17 +189,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFr
         return df.join(found, F.col("class") == F.col("node"), "left").withColumn(
             "component", F.coalesce("component", "class")).drop("node")
 
-    placed = grouped(shared.select("band", "bucket", "class", "n_shingles", "bands", "first"), groups)
+    placed = grouped(shared.select("band", "bucket", "class", "n_shingles"), groups)
     split = placed.groupBy("band", "bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    rest = pinned(placed.join(split.select("band", "bucket"), ["band", "bucket"]))
-    left, right = (rest.select("band", "bucket", *[F.col(c).alias(f"{c}_{s}") for c in ("class", "n_shingles", "bands", "component")],
-                               F.col("first.class").alias(f"first_{s}")) for s in "ab")
-    agree = F.array_position(F.zip_with("bands_a", "bands_b", lambda x, y: x == y), True)
-    pairs = left.join(right, ["band", "bucket"]).where(
-        (F.col("class_a") > F.col("class_b")) & (F.col("component_a") != F.col("component_b"))
-        & (F.col("class_b") != F.col("first_b")) & may_match(F.col("n_shingles_a"), F.col("n_shingles_b"))
-        & (agree == F.col("band") + 1)).selectExpr("class_a a", "class_b b")
-    more = _confirmed(pairs, texts, size, percent)
+    rest = placed.join(split.select("band", "bucket"), ["band", "bucket"]).select("class", "n_shingles", "component").distinct()
+    more = _confirmed(_sharing_rare_shingles(pinned(rest.join(texts, "class")), size, percent), texts, size, percent)
     if not more.isEmpty():
         groups = components(links.union(more))
 

@@ -143,6 +143,26 @@ def test_near_copies_are_grouped(docs, empty, texts):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_edited_copies_are_linked_as_all_pairs_would(spark):
+    # Copies with many edits of one text: most share bands, few are alike enough.
+    base, draw, rows = words(8, 150), random.Random(9), []
+    for i in range(120):
+        copy = list(base)
+        for j in draw.sample(range(150), draw.randint(0, 6)):
+            copy[j] = f"edit{i}x{j % 3}"
+        rows.append((i + 1, " ".join(copy)))
+    rows = rows[5:] + rows[:5]
+    sets = {i: {tuple(t.lower().split()[k:k + 5]) for k in range(146)} for i, t in rows}
+    group = {i: i for i in sets}
+    for a in sorted(sets):
+        for b in sets:
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = {i: low if g == high else g for i, g in group.items()}
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in got.collect()} == group and len(set(group.values())) > 5
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, empty):
     rows = [(i, "x" * (i * 37 % 500)) for i in range(900)] + [(None, None), (5, "x")]
     got = sharding.shard_by_bytes(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
