@@ -105,7 +105,8 @@ def _shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
         for batch in batches:
             for text in utf8(batch.column(0)):
                 total += np.bincount(shingle_sets([text], size)[0] % np.uint64(_CELLS), minlength=_CELLS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(_CELLS)), pa.array(total)], ["cell", "n"])
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["cell", "n"])
 
     found = texts.select("text").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
     counts = np.zeros(_CELLS, np.int64)
