@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.util import MLWritable
+from pyspark.sql import SparkSession
 
 
 def save_model(model: MLWritable, path: str) -> str:
@@ -14,3 +16,14 @@ def save_model(model: MLWritable, path: str) -> str:
 
 def load_pipeline(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def saved_pipeline(spark: SparkSession, path: str) -> PipelineModel | None:
+    """The pipeline model saved at ``path``, or None if there is none."""
+    try:
+        spark.read.text(f"{path}/metadata")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return None
+    return load_pipeline(path)

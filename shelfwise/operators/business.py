@@ -38,6 +38,7 @@ from shelfwise.functions.exprs import (
     size_group,
     unemployment_group,
 )
+from shelfwise.operators.layout import colocate
 from shelfwise.operators.ranking import rank_within
 
 WS = "weekly_sales"
@@ -455,6 +456,21 @@ def store_month_rank(e: DataFrame) -> DataFrame:
     return stats.withColumn("sales_rank", F.row_number().over(w)).orderBy("store", "sales_rank")
 
 
+def store_totals_with_best_month(e: DataFrame) -> DataFrame:
+    """Total, mean and maximum weekly sales per store, and its month of the highest total
+    (the earliest of equal ones). The fact is aggregated to store and month; that small
+    result is partitioned by store once, for both the ranking and the totals."""
+    monthly = e.groupBy("store", "year", "month").agg(*_sales_moments(), F.max(WS).alias("top"))
+    w = Window.partitionBy("store").orderBy(money("cents").desc_nulls_last(), "year", "month")
+    ranked = colocate(monthly, "store").withColumn("best", F.row_number().over(w) == 1)
+    per = ranked.groupBy("store").agg(
+        F.sum("cents").alias("cents"), F.sum("n").alias("n"), F.max("top").alias("max_weekly_sales"),
+        *[F.max(F.when(F.col("best"), F.col(c))).alias(f"best_{c}") for c in ("year", "month")])
+    return per.select(
+        "store", money("cents").alias("total_weekly_sales"), money_mean("cents", "n").alias("avg_weekly_sales"),
+        "max_weekly_sales", "best_year", "best_month").orderBy("store")
+
+
 def type_holiday_stats(e: DataFrame) -> DataFrame:
     """Mean and sample standard deviation of weekly sales by store type and holiday flag.
     Not rounded; the deviation is null with fewer than two values."""
@@ -464,3 +480,35 @@ def type_holiday_stats(e: DataFrame) -> DataFrame:
         "store_type", "is_holiday", money_mean("cents", "n").alias("avg_weekly_sales"),
         money_stddev("n", "cents", "q").alias("stddev_weekly_sales"),
     ).orderBy("store_type", "is_holiday")
+
+
+def department_trend(sales: DataFrame) -> DataFrame:
+    """Departments ranked by the change of their sales from year to year, over the ISO week
+    numbers in which a department has sales in both years. ``sales`` are the raw lines."""
+    weekly = sales.distinct().where(F.col(WS).isNotNull()).groupBy(
+        "dept", F.year("week_date").alias("year"), F.weekofyear("week_date").alias("week")
+    ).agg(money_sum_cents(WS).alias("cents"))
+    before = weekly.select("dept", (F.col("year") + 1).alias("year"), "week", F.col("cents").alias("previous"))
+    years = weekly.join(before, ["dept", "year", "week"]).groupBy("dept", "year").agg(
+        F.count(F.lit(1)).alias("shared_weeks"), r2(money(F.sum("cents"))).alias("sales"),
+        r2(money(F.sum("previous"))).alias("previous_sales"))
+    changed = years.withColumn("sales_change", r2(F.col("sales") - F.col("previous_sales"))).withColumn(
+        "change_percent", F.when(F.col("previous_sales") > 0, r2(F.col("sales_change") / F.col("previous_sales") * 100)))
+    # A year has one row per department code, so this window is bounded.
+    w = Window.partitionBy("year").orderBy(F.col("change_percent").desc_nulls_last())
+    return changed.withColumn("trend_rank", F.dense_rank().over(w))
+
+
+def store_opening_profile(sales: DataFrame) -> DataFrame:
+    """First and last sales week of each store and the weeks without a line in between,
+    which tells late openings from gaps in the feed. ``sales`` are the raw lines."""
+    weeks = sales.select("store", "week_date").distinct()
+    per = weeks.groupBy("store").agg(
+        F.min("week_date").alias("first_week"), F.max("week_date").alias("last_week"),
+        F.count("week_date").alias("sales_weeks"), F.collect_set("week_date").alias("seen"))
+    due = F.expr("sequence(first_week, last_week, interval 7 days)")
+    missing = F.coalesce(F.array_except(due, "seen"), F.array().cast("array<date>"))
+    opening = weeks.agg(F.min("week_date")).scalar()
+    return per.withColumn("missing_weeks", missing).select(
+        "store", "first_week", "last_week", "sales_weeks", F.size("missing_weeks").cast("long").alias("missing_count"),
+        "missing_weeks", (F.col("first_week") > opening).alias("opened_late"))

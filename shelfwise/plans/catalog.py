@@ -36,6 +36,8 @@ JOBS: dict[str, Job] = {
     "store_month_rank": reports.store_month_rank,
     "type_holiday_stats": reports.type_holiday_stats,
     "store_week_totals": reports.store_week_totals,
+    "department_trend": reports.department_trend,
+    "store_opening_profile": reports.store_opening_profile,
     # data quality
     "profile_raw_tables": checks.profile_raw_tables,
     "enriched_null_counts": checks.enriched_null_counts,
@@ -59,6 +61,7 @@ JOBS: dict[str, Job] = {
     "score_unlabelled_weeks": ml.score_unlabelled_weeks,
     "model_round_trip": ml.model_round_trip,
     "actual_vs_predicted_sample": ml.actual_vs_predicted_sample,
+    "weekly_forecast_accuracy": ml.weekly_forecast_accuracy,
     "prediction_range": ml.prediction_range,
     "sales_residuals": ml.sales_residuals,
     "residual_histogram": ml.residual_histogram,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.models import clustering, diagnostics, features, forest
-from shelfwise.models.persistence import load_pipeline, save_model
+from shelfwise.models.persistence import load_pipeline, save_model, saved_pipeline
 from shelfwise.operators.enrich import enrich_rows
 from shelfwise.plans.reports import enriched
 from shelfwise.sources.tables import dataset_zone, read_raw, write_parquet
@@ -77,9 +77,23 @@ def fit_sales_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.importances(spark, model)
 
 
+def _saved_forest(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The forest that ``fit_sales_forest`` saved for this data, fitted first if there is none."""
+    path = dataset_zone(spark, data_dir, "models", "sales_forest")
+    model = saved_pipeline(spark, path)
+    if model is None:
+        fit_sales_forest(spark, data_dir)
+        model = load_pipeline(path)
+    return model
+
+
+def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.split_rows(regression_dataset(spark, data_dir)).where(F.col("split") == "test")
+
+
 def predict_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, _, test = _trained(spark, data_dir)
-    return forest.predict(model, test)
+    """Score the test rows with the saved forest."""
+    return forest.predict(_saved_forest(spark, data_dir), _test_rows(spark, data_dir))
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +112,9 @@ def train_sales_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_unlabelled_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast every unlabelled store-department week with the fitted forest; the
+    """Forecast every unlabelled store-department week with the saved forest; the
     weeks are enriched like sales lines first. The forecasts are written to the zone."""
-    model, _, _ = _trained(spark, data_dir)
+    model = _saved_forest(spark, data_dir)
     raw = read_raw(spark, data_dir)
     weeks = enrich_rows(raw.unlabelled_weeks, raw.weekly_context, raw.stores)
     scored = model.transform(features.model_columns(weeks)).select(
@@ -112,7 +126,7 @@ def score_unlabelled_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the fitted forest, load it back and score the test rows with both."""
-    model, _, test = _trained(spark, data_dir)
+    model, test = _saved_forest(spark, data_dir), _test_rows(spark, data_dir)
     path = save_model(model, dataset_zone(spark, data_dir, "models", "sales_forest_round_trip"))
     reloaded = load_pipeline(path)
     before = model.transform(test).select(
@@ -123,20 +137,20 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.col("prediction").alias("reloaded_prediction"))
 
 
-def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return predict_sales(spark, data_dir)
+def weekly_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.weekly_accuracy(predict_sales(spark, data_dir))
 
 
 def actual_vs_predicted_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return diagnostics.actual_vs_predicted(_predictions(spark, data_dir))
+    return diagnostics.actual_vs_predicted(predict_sales(spark, data_dir))
 
 
 def prediction_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return diagnostics.prediction_range(_predictions(spark, data_dir))
+    return diagnostics.prediction_range(predict_sales(spark, data_dir))
 
 
 def sales_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return diagnostics.residuals(_predictions(spark, data_dir))
+    return diagnostics.residuals(predict_sales(spark, data_dir))
 
 
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

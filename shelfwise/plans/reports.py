@@ -94,3 +94,11 @@ def store_month_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_holiday_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return business.type_holiday_stats(enriched(spark, data_dir))
+
+
+def department_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return business.department_trend(read_raw(spark, data_dir).dept_sales)
+
+
+def store_opening_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return business.store_opening_profile(read_raw(spark, data_dir).dept_sales)

@@ -83,3 +83,14 @@ def test_clusters_follow_their_laws(spark, sf001):
     assert abs(got.silhouette - round(float(np.mean(s)), 4)) <= 1e-4
     summary = {r.cluster: r for r in clustering.cluster_summary(clustered, profiles).collect()}
     assert sum(r.total_stores for r in summary.values()) == len(x)
+
+
+def test_scoring_uses_the_saved_forest(spark, sf001, monkeypatch):
+    ml.fit_sales_forest(spark, sf001)
+    monkeypatch.setattr(ml.forest, "fit_sales_forest", None)
+    first, second = (ml.predict_sales(spark, sf001) for _ in range(2))
+    assert first.exceptAll(second).count() == 0 and first.count() == second.count() > 0
+    weeks = ml.weekly_forecast_accuracy(spark, sf001).toPandas()
+    assert weeks.test_rows.sum() == first.count()
+    rows = ml.sales_residuals(spark, sf001).toPandas()
+    assert abs(weeks.bias.sum() - rows.residual.sum()) < 1e-6 * rows.residual.abs().sum()

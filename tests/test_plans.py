@@ -17,14 +17,14 @@ def executed(df) -> str:
 
 def fact_exchanges(plan: str) -> int:
     """Exchanges fed by a scan of the sales lines with all six columns, directly or through
-    a projection."""
-    lines = [x for x in plan.split("\n") if not re.match(r"[\s:+*()\d-]*Project ", x)]
+    projections and filters."""
+    lines = [x for x in plan.split("\n") if not re.match(r"[\s:+*()\d-]*(Project|Filter) ", x)]
     return sum("Exchange" in line and "dept_sales.parquet" in below and "loaded_at" in below
                for line, below in zip(lines, lines[1:]))
 
 
 @pytest.mark.parametrize("name", ["store_sales_stats", "sales_cube", "store_volatility",
-                                  "department_contribution"])
+                                  "department_contribution", "store_features", "colocated_store_aggregates"])
 def test_fact_is_shuffled_once(spark, sf001, name):
     plan = executed(JOBS[name](spark, sf001))
     assert fact_exchanges(plan) == 1
