@@ -5,7 +5,8 @@ the same language. Each text gets three measures of this: characters per token,
 of tokens that are single bytes for want of a better one, and the entropy of its tokens.
 What is usual depends on language and length, so the bands come from the whole corpus: for
 each language and each doubling of the token count, the median of a measure and the median
-distance from it. A text further off than ``tolerance`` such distances (scaled to standard
+distance from it. Copies of a text count once there, or a text with many copies would narrow
+the band around itself. A text further off than ``tolerance`` such distances (scaled to standard
 deviations) is rejected, on the side where junk lies.
 
 Plain counts reject texts with too few words or with too many words in repeated windows.
@@ -105,16 +106,18 @@ def rating_column(spark: SparkSession, text: Column, model_path: str) -> Column:
     return rate(text)
 
 
-def judge(rated: DataFrame, rating: str, language: str, tolerance: float = TOLERANCE) -> DataFrame:
+def judge(rated: DataFrame, rating: str, language: str, text_hash: str, tolerance: float = TOLERANCE) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to rows with a ``rating`` struct.
 
-    ``rated`` is read three times, so it should be pinned. Rows without a language form a
+    Rows with the same ``text_hash`` are copies of one text. ``rated`` is read three times,
+    so it should be pinned. Rows without a language form a
     group of their own. The bands table has one row per language and doubling of length.
     """
     r = F.col(rating)
     base_failed = (r.n_words < LEAST_WORDS) | (r.n_repeat_words * 100 > r.n_words * int(MOST_REPEATED * 100))
     group = {"_language": F.col(language), "_length": F.floor(F.log2(F.greatest(r.n_tokens, F.lit(1))))}
-    usual = rated.where(~base_failed).select(*[c.alias(n) for n, c in group.items()], *[r[m].alias(m) for m in _MEASURES])
+    usual = rated.where(~base_failed).groupBy(*[c.alias(n) for n, c in group.items()], F.col(text_hash).alias("_text")).agg(
+        *[F.first(r[m]).alias(m) for m in _MEASURES])
     middle = usual.groupBy(*group).agg(*[F.percentile_approx(m, 0.5, 1000).alias(f"{m}_mid") for m in _MEASURES])
 
     def joined(left: DataFrame, right: DataFrame, keys: dict[str, Column], how: str) -> DataFrame:
@@ -141,9 +144,9 @@ def judge(rated: DataFrame, rating: str, language: str, tolerance: float = TOLER
 
 def keep_good(docs: DataFrame, model_path: str) -> DataFrame:
     """The documents that pass the rules, with their columns as they are."""
-    rating = free_name(docs.columns, "rating")
-    plain = {c: free_name([*docs.columns, rating], f"own_{c}") for c in ("base_failed", "kept") if c in docs.columns}
-    rated = pinned(docs.withColumn(rating, rating_column(docs.sparkSession, F.col("text"), model_path))
-                   .withColumnsRenamed(plain))
-    good = judge(rated, rating, "lang").where("kept")
+    rating, hashed = free_name(docs.columns, "rating"), free_name(docs.columns, "text_hash")
+    plain = {c: free_name([*docs.columns, rating, hashed], f"own_{c}") for c in ("base_failed", "kept") if c in docs.columns}
+    rated = pinned(docs.withColumns({rating: rating_column(docs.sparkSession, F.col("text"), model_path),
+                                     hashed: F.xxhash64("text")}).withColumnsRenamed(plain))
+    good = judge(rated, rating, "lang", hashed).where("kept")
     return good.drop("base_failed", "kept").withColumnsRenamed({v: k for k, v in plain.items()}).select(docs.columns)

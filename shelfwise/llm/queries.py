@@ -50,9 +50,9 @@ def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts behind the quality rules and the verdict on every document."""
     docs = read(spark, data_dir, "documents")
-    rated = pinned(docs.select("doc_id", "lang", quality_rules.rating_column(
+    rated = pinned(docs.select("doc_id", "lang", F.xxhash64("text").alias("text_hash"), quality_rules.rating_column(
         spark, F.col("text"), tokenizer_file("piece_bpe_32k.model")).alias("rating")))
-    return quality_rules.judge(rated, "rating", "lang").select("doc_id", "rating.*", "base_failed", "kept")
+    return quality_rules.judge(rated, "rating", "lang", "text_hash").select("doc_id", "rating.*", "base_failed", "kept")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

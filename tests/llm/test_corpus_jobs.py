@@ -197,6 +197,19 @@ def test_quality_counts_match_plain_patterns(docs, empty, texts):
     assert quality_rules.keep_good(empty, tokenizer("piece_bpe_32k.model")).count() == 0
 
 
+def test_copies_of_one_text_reject_no_others(spark):
+    # Made-up prose with more or fewer invented words; one text then gets a third of all rows.
+    common = "the people of the town said that they would come back to see what was left of it".split()
+    draw = random.Random(6)
+    mixes = [[w if draw.random() < i % 20 / 40 else draw.choice(common) for w in words(100 + i, 140)] for i in range(80)]
+    rows = [(i, " ".join(m), "en" if i < 40 else "de") for i, m in enumerate(mixes)]
+    copies = [(1000 + i, rows[0][1], "en") for i in range(40)]
+    model = tokenizer("piece_bpe_32k.model")
+    alone, crowded = ({r.doc_id for r in quality_rules.keep_good(
+        spark.createDataFrame(x, "doc_id long, text string, lang string"), model).collect()} for x in (rows, rows + copies))
+    assert len(alone) > 70 and crowded == alone | {i for i, _, _ in copies}
+
+
 def test_classifier_learns_from_bad_passages():
     good = [" ".join(words(i, 150)).encode() for i in range(120)]
     bad = [g[:500] + b" ### $$$ %%%" * 30 + g[500:] for g in good[:60]]
