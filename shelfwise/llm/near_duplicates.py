@@ -12,12 +12,15 @@
    shortcut of step 2, and members of a large bucket that are not alike enough rarely meet.
 4. Connected components of the confirmed links are the groups of near duplicates.
 
-With 16 bands of 4 minima, a pair at the similarity threshold of 0.85 is missed with a
-chance of 1 in 100,000, and less the more alike it is.
+The lower the similarity threshold, the more bands of 4 minima there are (16 at 0.85, 23 at
+0.80), so that a pair right at the threshold is missed with a chance below 1 in 100,000, and
+less the more alike it is.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,13 +30,21 @@ from shelfwise.llm.components import components
 from shelfwise.llm.corpus import free_name, pinned
 from shelfwise.llm.words import mixed, shingle_sets, utf8
 
-BANDS, ROWS = 16, 4
+ROWS = 4
+#: The chance to miss a pair right at the threshold.
+MOST_MISSED = 7.5e-6
 #: Shingles are counted by this many of their hash values, whatever the size of the corpus.
 #: The counts only decide an order, so shingles that share a count do no harm.
 _CELLS = 1 << 16
 _CHUNK = 1 << 18
 
 
+def bands_for(percent: int) -> int:
+    """The fewest bands that miss a pair of this similarity with a chance of ``MOST_MISSED`` at most."""
+    agree = (percent / 100) ** ROWS
+    return math.ceil(math.log(MOST_MISSED) / math.log1p(-agree)) if agree < 1 else 1
+
+
 def _minima(sets: np.ndarray, counts: np.ndarray, n_hashes: int) -> np.ndarray:
     """For each non-empty set, its smallest value under each of ``n_hashes`` universal
     hash functions ``a * x + b`` modulo 2**64 with odd ``a``."""
@@ -45,7 +56,7 @@ def _minima(sets: np.ndarray, counts: np.ndarray, n_hashes: int) -> np.ndarray:
     return found
 
 
-def _signatures(texts: list[bytes], size: int) -> tuple[list, ...]:
+def _signatures(texts: list[bytes], size: int, n_bands: int) -> tuple[list, ...]:
     """Set size, two numbers that stand for the whole set, and band keys of each text."""
     sets, counts = shingle_sets(texts, size)
     full = counts > 0
@@ -55,7 +66,7 @@ def _signatures(texts: list[bytes], size: int) -> tuple[list, ...]:
         starts = np.concatenate([[0], np.cumsum(counts[full])[:-1]]).astype(np.int64)
         key[full, 0] = np.add.reduceat(sets, starts).view(np.int64)
         key[full, 1] = np.add.reduceat(mixed(sets + np.uint64(1)), starts).view(np.int64)
-        minima = _minima(sets, counts, BANDS * ROWS).reshape(-1, BANDS, ROWS)
+        minima = _minima(sets, counts, n_bands * ROWS).reshape(-1, n_bands, ROWS)
         joint = np.zeros(minima.shape[:2], np.uint64)
         for r in range(ROWS):
             joint = mixed(joint * np.uint64(31) + minima[:, :, r])
@@ -64,7 +75,7 @@ def _signatures(texts: list[bytes], size: int) -> tuple[list, ...]:
     return counts, key[:, 0], key[:, 1], bands
 
 
-def _signature_column(size: int):
+def _signature_column(size: int, n_bands: int):
     @F.arrow_udf("struct<n_shingles: bigint, key1: bigint, key2: bigint, bands: array<bigint>>")
     def signature(texts: pa.Array) -> pa.Array:
         parts, batch, held = [], [], 0
@@ -73,7 +84,7 @@ def _signature_column(size: int):
                 batch.append(text)
                 held += len(text)
             if batch and (text is None or held >= _CHUNK):
-                parts.append(_signatures(batch, size))
+                parts.append(_signatures(batch, size, n_bands))
                 batch, held = [], 0
         columns = [np.concatenate([p[i] for p in parts]) if parts else np.zeros(0, np.int64) for i in range(3)]
         bands = [b for p in parts for b in p[3]]
@@ -167,7 +178,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFr
     A row without doc_id gets the component of its text, null if no other row has one.
     """
     text_of = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    signed = pinned(docs.select(text_of.alias("class"), _signature_column(size)("text").alias("s")).select("class", "s.*"))
+    signed = pinned(docs.select(text_of.alias("class"), _signature_column(size, bands_for(percent))("text").alias("s")).select("class", "s.*"))
     classes = pinned(signed.where("n_shingles > 0 AND class.doc_id IS NOT NULL").groupBy("key1", "key2").agg(
         F.min("class").alias("class"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")))
 

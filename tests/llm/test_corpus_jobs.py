@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shelfwise.llm import bpe, chat_format, contamination, line_dedup, near_duplicates, quality_classifier, quality_rules, repeats, sharding, url_filter
 
 DOCS = "doc_id long, text string, lang string, kept string, text_hash string, deleted string"
@@ -163,6 +164,20 @@ def test_edited_copies_are_linked_as_all_pairs_would(spark):
     assert {r.doc_id: r.component_id for r in got.collect()} == group and len(set(group.values())) > 5
 
 
+def test_lower_thresholds_get_more_bands(spark):
+    for percent in (50, 80, 85, 100):
+        assert (1 - (percent / 100) ** near_duplicates.ROWS) ** near_duplicates.bands_for(percent) <= near_duplicates.MOST_MISSED
+
+
+def test_the_pipeline_drops_copies_from_four_fifths_on(spark):
+    # 196 shingles each, of which 20 differ: a similarity of 176 / 216, or 0.81.
+    base = words(30, 200)
+    edited = [f"edit{i}" if i in (20, 60, 100, 140) else w for i, w in enumerate(base)]
+    rows = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(edited))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, rows, "").collect()] == [1]
+    assert near_duplicates.drop_near_duplicates(rows).count() == 2
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, empty):
     rows = [(i, "x" * (i * 37 % 500)) for i in range(900)] + [(None, None), (5, "x")]
     got = sharding.shard_by_bytes(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
