@@ -1,11 +1,15 @@
 """Removing passages that a document shares with an earlier one, line by line.
 
-Lines are compared by hash. Each line that a document has only once points to the first
-document that holds it, so every document gets few earlier partners, however many others
-share the line. The two line sequences are then aligned by patience diff: lines that occur
-once in both anchor the alignment, and the stretches between anchors are aligned in turn.
-Runs of aligned lines with ``LEAST_WORDS`` words or more are deleted from the later document;
-shorter ones, such as greetings and headings, stay.
+Lines are compared by hash. From each line on, and back from each line, the shortest run of
+lines with ``LEAST_WORDS`` words points to the first document that holds it. So every document
+gets few earlier partners, however many others share the run, and as such runs cover any longer
+passage from its first to its last line, no shared passage is without a partner.
+
+The two line sequences are then aligned by patience diff: lines that occur once in both anchor
+the alignment, and the stretches between anchors are aligned in turn. Runs of aligned lines with
+``LEAST_WORDS`` words or more are deleted from the later document; shorter ones, such as
+greetings and headings, stay. An alignment pairs each line once and in order, so passages that
+are repeated or stand in another order are found by the runs that both documents have.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.corpus import free_name, pinned
+from shelfwise.llm.words import run_hashes
 
 LEAST_WORDS = 50
 
@@ -60,8 +65,33 @@ def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def shortest_runs(lines: list[int], words: list[int], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of the shortest runs with ``least`` words from each line on and
+    back from each line."""
+    total = np.concatenate([[0], np.cumsum(np.array(words, np.int64))])
+    at = np.arange(len(total))
+    end = np.searchsorted(total, total + least)
+    start = np.searchsorted(total, total - least, side="right") - 1
+    starts = np.concatenate([at[end < len(total)], start[start >= 0]])
+    ends = np.concatenate([end[end < len(total)], at[start >= 0]])
+    return starts, ends, run_hashes(np.array(lines, np.int64).view(np.uint64), starts, ends)
+
+
+def common_runs(a: list[int], b: list[int], words: list[int], least: int) -> list[int]:
+    """Positions in ``a`` of runs of lines with at least ``least`` words that ``b`` has anywhere."""
+    known = dict(zip(a, words))
+    starts, ends, runs = shortest_runs(a, words, least)
+    # A line that only b has ends up in no common run, whatever its words.
+    shared = np.isin(runs, shortest_runs(b, [known.get(x, least) for x in b], least)[2])
+    depth = np.zeros(len(a) + 1, np.int64)
+    np.add.at(depth, starts[shared], 1)
+    np.add.at(depth, ends[shared], -1)
+    return np.flatnonzero(np.cumsum(depth)).tolist()
+
+
 def common_blocks(a: list[int], b: list[int], words: list[int], least: int) -> list[int]:
-    """Positions in ``a`` of aligned runs of lines with at least ``least`` words."""
+    """Positions in ``a`` of runs of lines with at least ``least`` words that are aligned with
+    ``b``, or that ``b`` has in another place."""
     deleted, run, last = [], [], (-2, -2)
     for i, j in [*align(a, b), (-2, -2)]:
         if (i, j) != (last[0] + 1, last[1] + 1):
@@ -70,7 +100,16 @@ def common_blocks(a: list[int], b: list[int], words: list[int], least: int) -> l
             run = []
         run.append(i)
         last = i, j
-    return deleted
+    return sorted({*deleted, *common_runs(a, b, words, least)})
+
+
+def _runs_column(least: int):
+    @F.arrow_udf("array<bigint>")
+    def runs(lines: pa.Array, words: pa.Array) -> pa.Array:
+        return pa.array([np.unique(shortest_runs(a, w, least)[2]).view(np.int64) for a, w in zip(
+            lines.to_pylist(), words.to_pylist())], pa.list_(pa.int64()))
+
+    return runs
 
 
 def _blocks_column(least: int):
@@ -104,13 +143,12 @@ def shared_blocks(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
         "doc", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"),
         F.transform("lines", lambda x: F.size(F.array_remove(F.split(x, r"[\x20\x09-\x0D]+"), ""))).alias("words"))
         .dropDuplicates(["doc"]))
-    held = sequences.select("doc", F.explode(F.arrays_zip("hashes", "words")).alias("l")).where("l.words > 0").groupBy(
-        "doc", "l.hashes").agg(F.count("*").alias("times"))
-    first = held.groupBy("hashes").agg(F.min("doc").alias("earlier"), F.count("*").alias("docs")).where("docs > 1")
-    pairs = held.where("times = 1").join(first.drop("docs"), "hashes").where("doc > earlier").select("doc", "earlier").distinct()
+    held = sequences.select("doc", F.explode(_runs_column(least)("hashes", "words")).alias("run"))
+    first = held.groupBy("run").agg(F.min("doc").alias("earlier"), F.count("*").alias("docs")).where("docs > 1")
+    pairs = held.join(first.drop("docs"), "run").where("doc > earlier").select("doc", "earlier").distinct()
     both = pairs.join(sequences, "doc").join(
         sequences.select(F.col("doc").alias("earlier"), F.col("hashes").alias("others")), "earlier")
-    found = both.where(F.aggregate("words", F.lit(0), lambda n, w: n + w) >= least).select(
+    found = both.select(
         "doc", F.size("words").alias("lines"), _blocks_column(least)("hashes", "others", "words").alias("at"))
     found = found.where(F.size("at") > 0).groupBy("doc", "lines").agg(F.flatten(F.collect_list("at")).alias("at"))
     return found.select("doc.*", _marks_column()("at", "lines").alias("deleted"))

@@ -78,6 +78,14 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mixed(total)
 
 
+def run_hashes(items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash for each run of 64-bit numbers from a start up to, not including, its end."""
+    up, undo = _POWERS.upto(len(items) + 1)
+    sums = np.zeros(len(items) + 1, np.uint64)
+    np.cumsum(mixed(items) * up[:-1], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * undo[starts])
+
+
 def utf8(texts: pa.Array) -> Iterator[bytes]:
     """The texts as bytes, null as empty, without decoding them."""
     for value in texts.cast(pa.binary()):

@@ -197,6 +197,15 @@ def test_shared_passages_go_from_the_later_document(docs, empty, texts):
     assert line_dedup.drop_shared_blocks(empty).count() == 0
 
 
+def test_every_passage_of_an_earlier_document_goes(spark):
+    a, b, short, p, q = (" ".join(words(20 + i, n)) for i, n in enumerate([30, 30, 10, 60, 60]))
+    rows = [(1, [a]), (2, [b]), (3, [a, b]), (4, [a, b]), (5, [p]), (6, [p, p]), (7, [short]), (8, [p, short]), (9, ["x", p, short]),
+            (10, [q, "y", a, b]), (11, [b, "z", a, b, q]), (12, ["u", q, q, "v"]), (13, ["w", q, q, "t"])]
+    left = {4: [], 6: [], 8: [short], 9: ["x"], 10: [q, "y"], 11: [b, "z"], 12: ["u", "v"], 13: ["w", "t"]}
+    got = line_dedup.drop_shared_blocks(spark.createDataFrame([(i, "\n".join(x)) for i, x in rows], "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {i: "\n".join(left.get(i, x)) for i, x in rows}
+
+
 def test_quality_counts_match_plain_patterns(docs, empty, texts):
     for _, text in texts:
         text = text or ""
