@@ -180,8 +180,7 @@ def store_features(e: DataFrame) -> DataFrame:
     sales, mean and coefficient of variation of ``w`` (null with one week or a zero
     mean), sales per square foot, mean markdown total over rows and the holiday share of
     sales (a fraction). The fact is aggregated once, to store-week; everything after that
-    runs on this small result. A store-week carries its departments as bits of two longs,
-    which codes of up to two digits fit in.
+    runs on this small result. A store-week carries the set of its departments.
     """
     valid = valid_sales(e)
     keys = ["store", "store_type", "store_size"]
@@ -191,13 +190,12 @@ def store_features(e: DataFrame) -> DataFrame:
         .alias("h"),
         money_sum_cents("markdown_total").alias("m"),
         F.count(F.lit(1)).alias("rows"),
-        *[F.bit_or(F.when(F.floor(F.col("dept") / 64) == i, F.expr("shiftleft(1L, dept % 64)"))).alias(f"depts_{i}")
-          for i in (0, 1)],
+        F.collect_set("dept").alias("depts"),
     )
     per_store = weekly.groupBy(*keys).agg(
         F.count("w").alias("weeks"), F.sum("w").alias("s"), F.sum(F.col("w") * F.col("w")).alias("q"),
         F.sum("h").alias("h"), F.sum("m").alias("m"), F.sum("rows").alias("rows"),
-        sum(F.coalesce(F.bit_count(F.bit_or(f"depts_{i}")), F.lit(0)) for i in (0, 1)).cast("long").alias("total_departments"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("depts")))).cast("long").alias("total_departments"),
     )
     mean_w = money_mean("s", "weeks")
     sd_w = money_stddev("weeks", "s", "q")

@@ -1,10 +1,12 @@
 import math
+from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from shelfwise.models import clustering, diagnostics, features, forest
 from shelfwise.operators.layout import compare_runs
+from tests.conftest import enriched_rows
 
 
 def test_lower_median(spark):
@@ -134,3 +136,9 @@ def test_density_grid_spans_the_residuals_exactly(spark):
     res = spark.createDataFrame([(-0.3,), (0.1,), (0.7,)], "residual double")
     xs = [r.x for r in diagnostics.residual_density(res, points=7).collect()]
     assert xs[0] == -0.3 and xs[-1] == 0.7 and len(xs) == 7
+
+
+def test_store_features_count_departments_of_any_code(spark):
+    weeks = [date(2022, 3, 4), date(2022, 3, 11)]
+    rows = [{"dept": d, "week_date": w} for w, depts in zip(weeks, [(1, 99, 128), (1, 128, 4000)]) for d in depts]
+    assert features.store_features(enriched_rows(spark, rows)).first().total_departments == 4
