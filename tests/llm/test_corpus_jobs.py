@@ -234,6 +234,14 @@ def test_copies_of_one_text_reject_no_others(spark):
     assert len(alone) > 70 and crowded == alone | {i for i, _, _ in copies}
 
 
+def test_classifier_is_fitted_on_six_thousand_labels(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality_classifier.AttentionModel, "fit", lambda self, texts, labels: seen.append(len(texts)) or self)
+    docs = spark.range(6500).select(F.col("id").alias("doc_id"), F.lit("a text").alias("text"))
+    quality_classifier.fit_quality(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("quality")))
+    assert seen == [6000]
+
+
 def test_classifier_learns_from_bad_passages():
     good = [" ".join(words(i, 150)).encode() for i in range(120)]
     bad = [g[:500] + b" ### $$$ %%%" * 30 + g[500:] for g in good[:60]]
