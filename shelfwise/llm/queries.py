@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, chat_format, contamination, line_dedup, near_duplicates, quality_classifier, quality_rules, repeats, sharding
+from shelfwise.llm import (
+    bpe, chat_format, contamination, fill_in_middle, line_dedup, mixing, near_duplicates, quality_classifier, quality_rules, repeats,
+    sharding, whitening)
 from shelfwise.llm.corpus import pinned, read
 
 
@@ -109,3 +111,37 @@ def repeated_string_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0).cast("long")).alias("n_removed"),
         F.coalesce("n_spans", F.lit(0).cast("long")).alias("n_spans"),
         F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding along the four strongest directions, with how well these fit.
+
+    Directions in which the vectors do not vary are left out.
+    """
+    rows = read(spark, data_dir, "embeddings").select("vec_id", whitening.steps(F.col("embedding")).alias("x")).where("x IS NOT NULL")
+    model = whitening.fit_whitening(rows, "x", 4)
+    white = rows.select("vec_id", whitening.whiten_column(F.col("x"), model).alias("w"))
+    placed = white.select("vec_id", "w.deviation", F.posexplode("w.whitened").alias("at", "whitened"))
+    explained = F.element_at(F.lit(model.explained.tolist()).cast("array<double>"), F.col("at") + 1)
+    return placed.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                         "whitened", explained.alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of all sources takes from every document."""
+    docs = read(spark, data_dir, "documents")
+    sizes = pinned(docs.select("doc_id", "source", mixing.n_words(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash")))
+    taken = mixing.with_copies(sizes, mixing.source_targets(sizes, "size", [5, 2, 1]), "text_hash")
+    return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged around a missing middle, and digests of the result and
+    of the text restored from it."""
+    moved = fill_in_middle.fill_in_middle(read(spark, data_dir, "documents").select("doc_id", "text"))
+    fim = F.col("fim")
+    chars = lambda part: F.when(fim.form != "plain", F.length(part).cast("long"))
+    return moved.select(
+        "doc_id", fim.n_units.alias("n"), fim.form.alias("form"), chars(fim.prefix).alias("prefix_chars"),
+        chars(fim.middle).alias("middle_chars"), F.sha2(fim.output, 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore(fim.output, fim.form), 256).alias("restored_sha256"))
