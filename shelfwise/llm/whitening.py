@@ -63,7 +63,11 @@ def _centred(rows: np.ndarray, n: int, sums: np.ndarray) -> np.ndarray:
 
 
 def _added_up(vectors: DataFrame, dims: int, part, size: int, kind: str) -> np.ndarray:
-    """The sum over all vectors of what ``part`` gives for the matrix of a batch of them."""
+    """The sum over all vectors of what ``part`` gives for the matrix of a batch of them.
+
+    Each task sends one partial sum, so there is only one task for each core, which streams
+    through many small partitions.
+    """
     def partial(batches):
         total = None
         for batch in batches:
@@ -72,7 +76,8 @@ def _added_up(vectors: DataFrame, dims: int, part, size: int, kind: str) -> np.n
         if total is not None:
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(total)], ["cell", "value"])
 
-    sums = vectors.mapInArrow(partial, f"cell bigint, value {kind}").groupBy("cell").agg(F.sum("value").alias("value"))
+    few = vectors.coalesce(vectors.sparkSession.sparkContext.defaultParallelism)
+    sums = few.mapInArrow(partial, f"cell bigint, value {kind}").groupBy("cell").agg(F.sum("value").alias("value"))
     found = np.zeros(size, np.int64 if kind == "bigint" else float)
     for cell, value in sums.collect():
         found[cell] = value
