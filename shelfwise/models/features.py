@@ -3,6 +3,9 @@ encoding, the forest's input vectors and the per-store operating profile."""
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from shelfwise.functions.exprs import (
     ratio,
 )
 from shelfwise.operators.ranking import rank_within
-from shelfwise.sources.schemas import CONTEXT_MEASURES
+from shelfwise.sources.schemas import CONTEXT_MEASURES, LINE_COLUMNS
 
 # Numeric inputs of the sales forest, in slot order; the store-type one-hot follows.
 FOREST_NUMERIC = [
@@ -55,15 +58,22 @@ def regression_dataset(e: DataFrame) -> DataFrame:
     return model_columns(valid_sales(e)).select(*REGRESSION_COLUMNS)
 
 
-def split_rows(rows: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
+def split_regression_dataset(e: DataFrame) -> DataFrame:
+    """The regression rows with their ``split``. ``e`` also has the lines' ``loaded_at``: each
+    sales line has a draw of its own, even where only the time of its arrival sets it apart."""
+    return model_columns(valid_sales(split_rows(e, LINE_COLUMNS))).select(*REGRESSION_COLUMNS, "split")
+
+
+def split_rows(rows: DataFrame, identity: list[str] | None = None, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Tag each row ``train`` or ``test`` at random with probability ``test_fraction``.
 
-    The draw is a seeded 64-bit hash of the row, mapped to [0, 1). Unlike a per-partition
-    random generator it does not depend on how the rows are partitioned or ordered, so a
-    recomputed partition (after a lost executor, or in a second pass) gives every row the
-    same side and the two sets never overlap. Copies of one row land on the same side.
+    The draw is a seeded 64-bit hash of the columns ``identity`` (all columns by default),
+    mapped to [0, 1). Unlike a per-partition random generator it does not depend on how the
+    rows are partitioned or ordered, so a recomputed partition (after a lost executor, or in a
+    second pass) gives every row the same side and the two sets never overlap. Rows that agree
+    in ``identity`` land on the same side.
     """
-    h = F.xxhash64(*[F.col(c) for c in rows.columns], F.lit(seed))
+    h = F.xxhash64(*[F.col(c) for c in identity or rows.columns], F.lit(seed))
     u = h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
     return rows.withColumn("split", F.when(u < test_fraction, "test").otherwise("train"))
 
@@ -78,62 +88,53 @@ def approx_medians(rows: DataFrame, cols: list[str], relative_error: float = 0.0
     return one.select(F.inline(F.array(*entries)))
 
 
-def lower_medians(rows: DataFrame, cols: list[str], accuracy: int = 100000) -> dict[str, float | None]:
+def lower_medians(rows: DataFrame, cols: list[str], accuracy: int = 10000) -> dict[str, float | None]:
     """Exact lower middle of each column's non-null values (the middle one for an odd
     count); None for a column without values.
 
-    One pass takes a ``percentile_approx`` guess per column, a second counts, per column,
-    the values below and at or below its guess. A guess with fewer than ``k`` values below
-    it and at least ``k`` at or below it (``k`` the lower middle rank) is exact; that holds
-    almost always for columns with repeated values. Other columns take the exact path:
-    distinct values are counted, sorted across the cluster and summed cumulatively
-    (``rank_within``), and the first value whose cumulative count reaches ``k`` is the
-    answer. Only a few numbers per column come back to the Spark driver.
+    One pass takes a ``percentile_approx`` guess per column and two values a little below and
+    above it, a second counts the values on either side of these. A guess with fewer than
+    ``k`` values below it and at least ``k`` at or below it (``k`` the lower middle rank) is
+    exact; that holds mostly for columns with repeated values. For the others, only the values
+    between the two bounds, a few in ten thousand, are sorted and counted up to ``k``
+    (``rank_within``). A few numbers per column come back to the Spark driver.
     """
     if not cols:
         return {}
-    first = rows.agg(*[
-        F.struct(F.count(c).alias("n"),
-                 F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias("g")).alias(c)
-        for c in cols]).first()
-    out: dict[str, float | None] = {}
-    checks = []
-    for c in cols:
-        n, guess = first[c]["n"], first[c]["g"]
-        if not n:
-            out[c] = None
-            continue
-        checks.append((c, (n + 1) // 2, guess))
-    if checks:
-        counted = rows.agg(*[
-            F.struct(F.count_if(F.col(c) < g).alias("below"),
-                     F.count_if(F.col(c) <= g).alias("upto")).alias(c)
-            for c, _, g in checks]).first()
-        for c, k, guess in checks:
-            if counted[c]["below"] < k <= counted[c]["upto"]:
-                out[c] = float(guess)
-            else:
-                out[c] = _exact_kth(rows, c, k)
-    return out
-
-
-def lower_median(rows: DataFrame, col: str, accuracy: int = 100000) -> float | None:
+    near = 2 / accuracy
+    first = rows.agg(*[F.struct(F.count(c).alias("n"), F.percentile_approx(
+        F.col(c).cast("double"), [max(0.5 - near, 0.0), 0.5, min(0.5 + near, 1.0)], accuracy).alias("at")).alias(c) for c in cols]).first()
+    known = {c: first[c] for c in cols if first[c]["n"]}
+    out: dict[str, float | None] = dict.fromkeys(cols)
+    if not known:
+        return out
+    counted = rows.agg(*[F.array(*[F.count_if(F.col(c) < x) for x in found["at"]], *[F.count_if(F.col(c) <= x) for x in found["at"]]).alias(c)
+                         for c, found in known.items()]).first()
+    ranges: dict[str, tuple[float, float, int]] = {}
+    for c, found in known.items():
+        k, (below, below_guess, _, _, upto_guess, upto) = (found["n"] + 1) // 2, counted[c]
+        if below_guess < k <= upto_guess:
+            out[c] = float(found["at"][1])
+        elif below < k <= upto:
+            ranges[c] = (found["at"][0], found["at"][2], k - below)
+        else:
+            ranges[c] = (-math.inf, math.inf, k)
+    return out | (_kth_values(rows, ranges) if ranges else {})
+
+
+def lower_median(rows: DataFrame, col: str, accuracy: int = 10000) -> float | None:
     """Exact lower middle of one column (see ``lower_medians``)."""
     return lower_medians(rows, [col], accuracy)[col]
 
 
-def _exact_kth(rows: DataFrame, col: str, k: int) -> float | None:
-    counts = rows.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
-    cum = rank_within(counts, [], [(col, "asc")], running_sum=("_c", "_cum"))
-    value = cum.where(F.col("_cum") >= k).agg(F.min(col)).first()[0]
-    return None if value is None else float(value)
-
-
-def fill_values(rows: DataFrame, cols: list[str]) -> dict[str, float]:
-    """Exact lower medians of the listed columns that hold nulls (one pass finds them)."""
-    nulls = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
-    medians = lower_medians(rows, [c for c in cols if nulls[c]])
-    return {c: m for c, m in medians.items() if m is not None}
+def _kth_values(rows: DataFrame, ranges: dict[str, tuple[float, float, int]]) -> dict[str, float]:
+    """For each column's (low, high, k), the k-th smallest of its values from low to high."""
+    entries = F.array(*[F.struct(F.lit(c).alias("column"), F.when(F.col(c).between(low, high), F.col(c).cast("double")).alias("value"))
+                        for c, (low, high, _) in ranges.items()])
+    counts = rows.select(F.inline(F.filter(entries, lambda x: x.value.isNotNull()))).groupBy("column", "value").agg(F.count("*").alias("n"))
+    upto = rank_within(counts, ["column"], [("value", "asc")], running_sum=("n", "upto"))
+    reached = reduce(lambda a, b: a | b, [(F.col("column") == c) & (F.col("upto") >= k) for c, (_, _, k) in ranges.items()])
+    return {r.column: r.value for r in upto.where(reached).groupBy("column").agg(F.min("value").alias("value")).collect()}
 
 
 def type_index_table(rows: DataFrame) -> DataFrame:
@@ -157,22 +158,6 @@ def type_index_table(rows: DataFrame) -> DataFrame:
     return indexed.select("store_type", "rows", "type_index", vec.alias("type_vector"))
 
 
-def feature_vectors(rows: DataFrame) -> DataFrame:
-    """The forest's 19-slot input for every regression row, as an array.
-
-    Slots: ``FOREST_NUMERIC`` (store and department as plain numbers), a null replaced by
-    the exact lower middle of its column over all rows, then the store-type one-hot of
-    ``type_index_table``.
-    """
-    fills = fill_values(rows, FOREST_NUMERIC)
-    filled = rows.fillna(fills) if fills else rows
-    types = type_index_table(rows).select(F.col("store_type").alias("_type"), "type_vector")
-    joined = filled.join(types, F.col("store_type").eqNullSafe(F.col("_type")), "left")
-    numeric = F.array(*[F.col(c).cast("double") for c in FOREST_NUMERIC])
-    return joined.select("store", "dept", "week_of_year", "weekly_sales",
-                         F.concat(numeric, F.col("type_vector")).alias("features"))
-
-
 def store_features(e: DataFrame) -> DataFrame:
     """One operating profile per store from its rows with known, non-negative sales.
 

@@ -1,8 +1,8 @@
 """The weekly-sales random forest as a Spark ML pipeline.
 
-Stages: median imputation of the numeric inputs that can be missing, store-type indexing (by frequency;
-null and unseen types share one extra index) and one-hot encoding (that extra index is
-the dropped slot, so it encodes as all zeros), vector assembly, and the forest. Every
+Stages: filling the numeric inputs that can be missing with exact medians, store-type indexing
+(by frequency; null and unseen types share one extra index) and one-hot encoding (that extra
+index is the dropped slot, so it encodes as all zeros), vector assembly, and the forest. Every
 stage is fitted on the training rows only; the fitted ``PipelineModel`` scores any rows
 carrying the model's columns, including future weeks without sales.
 """
@@ -10,43 +10,60 @@ carrying the model's columns, including future weeks without sales.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.models.features import FOREST_NUMERIC
+from shelfwise.models.features import FOREST_NUMERIC, lower_medians
 
 # Inputs that are never null: the keys (never null in the feed), calendar parts of the
-# week's date and the holiday flag as a number. The imputer covers the others.
+# week's date and the holiday flag as a number. The others are filled.
 NEVER_NULL = {"store", "dept", "is_holiday_num", "sales_year", "sales_month", "week_of_year"}
-IMPUTED = [c for c in FOREST_NUMERIC if c not in NEVER_NULL]
+FILLED = [c for c in FOREST_NUMERIC if c not in NEVER_NULL]
 
 PREDICTION_COLUMNS = ["store", "dept", "store_type", "sales_year", "sales_month",
                       "week_of_year", "weekly_sales", "prediction"]
 
 
-def sales_forest(num_trees: int = 20, max_depth: int = 6, max_bins: int = 32,
-                 subsampling_rate: float = 0.7, seed: int = 42,
-                 relative_error: float = 0.001) -> Pipeline:
-    inputs = [f"{c}_imp" if c in IMPUTED else c for c in FOREST_NUMERIC]
+def fit_preparation(train: DataFrame) -> PipelineModel:
+    """What turns rows into the forest's 19-slot ``features``: ``FOREST_NUMERIC`` as plain
+    numbers, then the one-hot store type.
+
+    A null number becomes the exact lower middle of its column over the training rows. Context
+    measures without a gap there, as in the enriched table, need no median; should one be
+    missing later, it counts as 0, as it does in that table. The medians stand in an SQL
+    statement, so the fitted preparation saves and loads like any other pipeline.
+    """
+    gaps = train.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in FILLED]).first()
+    medians = lower_medians(train, [c for c in FILLED if c == "store_size" or gaps[c]])
+    fills = [f"coalesce(CAST({c} AS DOUBLE), {medians.get(c) or 0.0!r}D) AS {c}_filled" for c in FILLED]
+    inputs = [f"{c}_filled" if c in FILLED else c for c in FOREST_NUMERIC]
     return Pipeline(stages=[
-        Imputer(inputCols=IMPUTED, outputCols=[f"{c}_imp" for c in IMPUTED], strategy="median",
-                relativeError=relative_error),
+        SQLTransformer(statement=f"SELECT *, {', '.join(fills)} FROM __THIS__"),
         StringIndexer(inputCol="store_type", outputCol="type_index", handleInvalid="keep",
                       stringOrderType="frequencyDesc"),
         OneHotEncoder(inputCols=["type_index"], outputCols=["type_vector"], dropLast=True),
         VectorAssembler(inputCols=inputs + ["type_vector"], outputCol="features"),
-        RandomForestRegressor(featuresCol="features", labelCol="weekly_sales",
-                              numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins,
-                              subsamplingRate=subsampling_rate, seed=seed,
-                              impurity="variance", bootstrap=True),
-    ])
+    ]).fit(train)
+
+
+def feature_vectors(preparation: PipelineModel, rows: DataFrame) -> DataFrame:
+    """The forest's input for every regression row, as an array."""
+    return preparation.transform(rows).select(
+        "store", "dept", "week_of_year", "weekly_sales", vector_to_array("features").alias("features"))
 
 
-def fit_sales_forest(train: DataFrame, **params) -> PipelineModel:
-    """Fit imputation, type encoding and the forest on training rows."""
-    return sales_forest(**params).fit(train.select(*FOREST_NUMERIC, "store_type", "weekly_sales"))
+def fit_sales_forest(train: DataFrame, num_trees: int = 20, max_depth: int = 6, max_bins: int = 32,
+                     subsampling_rate: float = 0.7, seed: int = 42) -> PipelineModel:
+    """Fit the preparation and the forest on training rows."""
+    preparation = fit_preparation(train)
+    regressor = RandomForestRegressor(
+        featuresCol="features", labelCol="weekly_sales", numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins,
+        subsamplingRate=subsampling_rate, seed=seed, impurity="variance", bootstrap=True)
+    forest = regressor.fit(preparation.transform(train).select("features", "weekly_sales"))
+    return PipelineModel(stages=[*preparation.stages, forest])
 
 
 def feature_names(model: PipelineModel) -> list[str]:
@@ -69,8 +86,9 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def regression_metrics(pred: DataFrame, label: str = "weekly_sales",
-                       prediction: str = "prediction") -> DataFrame:
-    """RMSE, MAE and R squared of predictions in one aggregation pass, to 4 places.
+                       prediction: str = "prediction", places: int | None = 4) -> DataFrame:
+    """RMSE, MAE and R squared of predictions in one aggregation pass, to ``places`` or, with
+    None, unrounded.
 
     R squared's total sum of squares is ``n * var_pop(y)``, which Spark accumulates with a
     numerically stable merge, so no second pass over the predictions is needed.
@@ -83,9 +101,10 @@ def regression_metrics(pred: DataFrame, label: str = "weekly_sales",
         F.sum(err * err).alias("sse"),
         F.var_pop(label).alias("var_y"),
     )
+    rounded = (lambda c: c) if places is None else (lambda c: F.round(c, places))
     return one.select(
         "rows",
-        F.round(F.sqrt("mse"), 4).alias("rmse"),
-        F.round("mae", 4).alias("mae"),
-        F.round(1 - F.try_divide(F.col("sse"), F.col("var_y") * F.col("rows")), 4).alias("r2"),
+        rounded(F.sqrt("mse")).alias("rmse"),
+        rounded(F.col("mae")).alias("mae"),
+        rounded(1 - F.try_divide(F.col("sse"), F.col("var_y") * F.col("rows"))).alias("r2"),
     )

@@ -21,6 +21,8 @@ A store with a large share of the rows spreads over its weeks, and each of its w
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,11 +109,12 @@ def enrich_rows(rows: DataFrame, context: DataFrame, stores: DataFrame,
 
 
 def enrich(sales: DataFrame, context: DataFrame, stores: DataFrame,
-           fill: float | None = 0.0) -> DataFrame:
-    """The enriched table: one row per distinct sales line, 20 columns.
+           fill: float | None = 0.0, keep: Sequence[str] = ()) -> DataFrame:
+    """The enriched table: one row per distinct sales line, 20 columns and those of the lines
+    named in ``keep``.
 
     ``weekly_sales``, ``store_type`` and ``store_size`` are never filled.
     """
     require_columns(sales, LINE_COLUMNS, "dept_sales")
     out = enrich_rows(sales.select(*LINE_COLUMNS), context, stores, fill, dedupe=True)
-    return out.select(*ENRICHED_COLUMNS)
+    return out.select(*ENRICHED_COLUMNS, *keep)

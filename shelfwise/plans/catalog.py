@@ -60,6 +60,8 @@ JOBS: dict[str, Job] = {
     "train_sales_forest": ml.train_sales_forest,
     "score_unlabelled_weeks": ml.score_unlabelled_weeks,
     "model_round_trip": ml.model_round_trip,
+    "backtest_sales_forecast": ml.backtest_sales_forecast,
+    "sales_outlook": ml.sales_outlook,
     "actual_vs_predicted_sample": ml.actual_vs_predicted_sample,
     "weekly_forecast_accuracy": ml.weekly_forecast_accuracy,
     "prediction_range": ml.prediction_range,
@@ -80,6 +82,7 @@ JOBS: dict[str, Job] = {
     "partition_benchmark": benchmarks.partition_benchmark,
     "partition_profile": benchmarks.enriched_partition_profile,
     "compare_benchmark_runs": benchmarks.compare_benchmark_runs,
+    "prediction_cache_benchmark": benchmarks.prediction_cache_benchmark,
     # incremental
     "incremental_enrich_restart": incremental.incremental_enrich_restart,
     "streaming_store_week_totals": incremental.streaming_store_week_totals,

@@ -9,17 +9,18 @@ than from the raw feed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.models import clustering, diagnostics, features, forest
-from shelfwise.models.persistence import load_pipeline, save_model, saved_pipeline
+from shelfwise.models import clustering, diagnostics, features, forest, outlook
+from shelfwise.models.persistence import fingerprint, load_pipeline, save_model, saved_pipeline
 from shelfwise.operators.enrich import enrich_rows
 from shelfwise.plans.reports import enriched
-from shelfwise.sources.tables import dataset_zone, read_raw, write_parquet
+from shelfwise.sources.tables import dataset_zone, metrics_table, read_raw, write_parquet
 
 
 # ----------------------------------------------------------------------- sales forest
@@ -35,16 +36,19 @@ def _work_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return dataset_zone(spark, data_dir, "work", uuid.uuid4().hex, name)
 
 
+def _split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.split_regression_dataset(enriched(spark, data_dir, keep=["loaded_at"]))
+
+
 def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     path = _work_path(spark, data_dir, "regression_rows")
-    write_parquet(features.split_rows(regression_dataset(spark, data_dir)), path)
+    write_parquet(_split(spark, data_dir), path)
     return spark.read.parquet(path)
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every regression row once, tagged ``train`` or ``test`` (20%, seed 42)."""
-    rows = features.split_rows(regression_dataset(spark, data_dir))
-    return rows.select("store", "dept", "sales_year", "week_of_year", "weekly_sales", "split")
+    return _split(spark, data_dir).select("store", "dept", "sales_year", "week_of_year", "weekly_sales", "split")
 
 
 def impute_median_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +61,9 @@ def index_store_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Input vectors over the regression rows, read from their written copy: the medians
-    and the type index take several passes over them."""
-    return features.feature_vectors(_split_rows(spark, data_dir).drop("split"))
+    """The sales forest's input vectors for all regression rows, prepared as in its training."""
+    rows = _split_rows(spark, data_dir)
+    return forest.feature_vectors(forest.fit_preparation(rows.where("split = 'train'")), rows)
 
 
 def _trained(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
@@ -69,30 +73,42 @@ def _trained(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFra
     return forest.fit_sales_forest(train), train, test
 
 
+def _model_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a model fitted on the sales lines, context and stores as they are now is kept.
+    Changed data leads to another folder, so no model ever meets data it doesn't know."""
+    raw = read_raw(spark, data_dir)
+    return dataset_zone(spark, data_dir, "models", name, fingerprint(raw.dept_sales, raw.weekly_context, raw.stores))
+
+
 def fit_sales_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forest on the training rows, keep it in the storage zone for scoring, and
     report each input slot's importance."""
+    path = _model_path(spark, data_dir, "sales_forest")
     model, _, _ = _trained(spark, data_dir)
-    save_model(model, dataset_zone(spark, data_dir, "models", "sales_forest"))
+    save_model(model, path)
     return forest.importances(spark, model)
 
 
-def _saved_forest(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The forest that ``fit_sales_forest`` saved for this data, fitted first if there is none."""
-    path = dataset_zone(spark, data_dir, "models", "sales_forest")
+def _saved_model(spark: SparkSession, data_dir: str, name: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
+    """The model saved for the data as it is now, fitted and saved first if there is none."""
+    path = _model_path(spark, data_dir, name)
     model = saved_pipeline(spark, path)
     if model is None:
-        fit_sales_forest(spark, data_dir)
+        save_model(fit(), path)
         model = load_pipeline(path)
     return model
 
 
+def _saved_forest(spark: SparkSession, data_dir: str) -> PipelineModel:
+    return _saved_model(spark, data_dir, "sales_forest", lambda: _trained(spark, data_dir)[0])
+
+
 def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.split_rows(regression_dataset(spark, data_dir)).where(F.col("split") == "test")
+    return _split(spark, data_dir).where(F.col("split") == "test")
 
 
 def predict_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the test rows with the saved forest."""
+    """Score the test rows with the forest saved for this data."""
     return forest.predict(_saved_forest(spark, data_dir), _test_rows(spark, data_dir))
 
 
@@ -103,8 +119,9 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_sales_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split, fit on the training rows, save the model (overwriting), write the held-out
     predictions and report the test error."""
+    path = _model_path(spark, data_dir, "sales_forest")
     model, _, test = _trained(spark, data_dir)
-    save_model(model, dataset_zone(spark, data_dir, "models", "sales_forest"))
+    save_model(model, path)
     pred_path = dataset_zone(spark, data_dir, "test_predictions")
     write_parquet(forest.predict(model, test), pred_path)
     metrics = forest.regression_metrics(spark.read.parquet(pred_path))
@@ -125,16 +142,48 @@ def score_unlabelled_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the fitted forest, load it back and score the test rows with both."""
-    model, test = _saved_forest(spark, data_dir), _test_rows(spark, data_dir)
-    path = save_model(model, dataset_zone(spark, data_dir, "models", "sales_forest_round_trip"))
-    reloaded = load_pipeline(path)
-    before = model.transform(test).select(
-        *test.columns, F.col("prediction").alias("_before"))
-    after = reloaded.transform(before)
-    return after.select("store", "dept", "week_of_year", "weekly_sales",
-                        F.col("_before").alias("prediction"),
-                        F.col("prediction").alias("reloaded_prediction"))
+    """Fit the forest, save it, load it back, and score the test rows both with the model as
+    fitted and with the loaded one."""
+    path = _model_path(spark, data_dir, "sales_forest")
+    model, _, test = _trained(spark, data_dir)
+    reloaded = load_pipeline(save_model(model, path))
+    before = model.transform(test).select(*test.columns, F.col("prediction").alias("_before"))
+    return reloaded.transform(before).select(
+        "store", "dept", "week_of_year", "weekly_sales", F.col("_before").alias("prediction"),
+        F.col("prediction").alias("reloaded_prediction"))
+
+
+def _department_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw, path = read_raw(spark, data_dir), _work_path(spark, data_dir, "department_weeks")
+    write_parquet(outlook.department_weeks(raw.dept_sales, raw.weekly_context, raw.stores), path)
+    return spark.read.parquet(path)
+
+
+def backtest_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of a forest that knows only earlier weeks on the latest 39, beside that of
+    repeating last year's sales. Errors are null if there is nothing to train on."""
+    weeks = _department_weeks(spark, data_dir)
+    start = outlook.test_start(weeks)
+    train, test = weeks.where(F.col("week_date") < F.lit(start)), weeks.where(F.col("week_date") >= F.lit(start))
+    (n_train,), (first, n_test) = train.agg(F.count("*")).first(), test.agg(F.min("week_date"), F.count("*")).first()
+    errors = [None] * 6
+    if n_train:
+        path = _work_path(spark, data_dir, "backtest")
+        write_parquet(forest.fit_sales_forest(train).transform(outlook.naive_forecast(test, weeks, train)).select(
+            "weekly_sales", "prediction", "naive"), path)
+        scored = spark.read.parquet(path)
+        errors = [e for c in ("prediction", "naive") for e in forest.regression_metrics(scored, prediction=c).first()[1:]]
+    names = [f"{kind}{error} double" for kind in ("", "naive_") for error in ("rmse", "mae", "r2")]
+    return metrics_table(spark, [(first, n_train, n_test, *errors)],
+                         f"first_test_week date, train_rows bigint, test_rows bigint, {', '.join(names)}")
+
+
+def sales_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast sales of every store and coming week against the same week a year earlier."""
+    raw, weeks = read_raw(spark, data_dir), _department_weeks(spark, data_dir)
+    model = _saved_model(spark, data_dir, "outlook_forest", lambda: forest.fit_sales_forest(weeks))
+    coming = outlook.forest_inputs(raw.unlabelled_weeks, raw.weekly_context, raw.stores)
+    return outlook.outlook(model, coming, weeks)
 
 
 def weekly_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,18 @@ answer the business questions from one materialised copy."""
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import business, quality
+from shelfwise.operators.enrich import enrich
 from shelfwise.plans.reports import enriched
-from shelfwise.sources.schemas import ENRICHED_COLUMNS, LINE_COLUMNS
-from shelfwise.sources.tables import dataset_zone, land_tables, read_raw, write_parquet
+from shelfwise.sources.schemas import ENRICHED_COLUMNS, LINE_COLUMNS, RAW_SCHEMAS
+from shelfwise.sources.tables import dataset_zone, land_tables, read_csv, read_raw, write_parquet
 
 
 def land_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,46 +22,61 @@ def land_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_tables(spark, data_dir, dataset_zone(spark, data_dir, "raw"))
 
 
-def enriched_path(spark: SparkSession, data_dir: str) -> str:
-    return dataset_zone(spark, data_dir, "enriched")
+ENRICHED_LOG = "version bigint, path string"
 
 
-def write_enriched(spark: SparkSession, data_dir: str, check: bool = True) -> str:
-    """Build the enriched table, write it as Parquet (overwriting) and return its path.
+def published_path(spark: SparkSession, data_dir: str) -> str | None:
+    """Folder of the enriched table that was published last, None if there is none."""
+    try:
+        log = spark.read.schema(ENRICHED_LOG).parquet(dataset_zone(spark, data_dir, "enriched_versions"))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return None
+    return log.agg(F.max_by("path", "version")).first()[0]
+
+
+def publish_enriched(spark: SparkSession, data_dir: str, e: DataFrame, lines: DataFrame) -> DataFrame:
+    """Write an enriched table beside the published one, check it, and only then make it the
+    published one. If a check fails, readers keep the table they had.
 
-    With ``check``, the written row count must equal the number of distinct sales lines,
-    and every filled context column must be free of nulls.
+    The rows and the nulls in filled columns are counted while the table is written. The row
+    count must equal that of the distinct sales ``lines``. Readers find the latest table
+    through a list of versions to which each publication adds a row.
     """
-    path = enriched_path(spark, data_dir)
-    write_parquet(enriched(spark, data_dir), path)
-    if check:
-        written = spark.read.parquet(path)
-        nulls = {r["column_name"]: r["nulls"] for r in quality.null_counts(written).collect()}
-        filled = ENRICHED_COLUMNS[5:14]
-        if any(nulls[c] for c in filled):
-            raise ValueError(f"context columns still hold nulls: { {c: nulls[c] for c in filled} }")
-        rows = written.count()
-        lines = read_raw(spark, data_dir).dept_sales.select(*LINE_COLUMNS).distinct().count()
-        if rows != lines:
-            raise ValueError(f"enriched table has {rows} rows for {lines} distinct sales lines")
-    return path
+    written, filled = Observation(), ENRICHED_COLUMNS[5:14]
+    version = time.time_ns()
+    path = dataset_zone(spark, data_dir, "enriched", str(version))
+    write_parquet(e.observe(written, F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in filled]), path)
+    counts = written.get
+    nulls = {c: counts[c] for c in filled if counts[c]}
+    if nulls:
+        raise ValueError(f"context columns still hold nulls: {nulls}")
+    expected = lines.select(*LINE_COLUMNS).distinct().count()
+    if counts["rows"] != expected:
+        raise ValueError(f"enriched table has {counts['rows']} rows for {expected} distinct sales lines")
+    spark.createDataFrame([(version, path)], ENRICHED_LOG).write.mode("append").parquet(
+        dataset_zone(spark, data_dir, "enriched_versions"))
+    return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
 
 
 def enrich_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the enriched table and return it as read back from storage."""
-    return spark.read.parquet(write_enriched(spark, data_dir)).select(*ENRICHED_COLUMNS)
+    """Publish the enriched table and return it as read back from storage."""
+    return publish_enriched(spark, data_dir, enriched(spark, data_dir), read_raw(spark, data_dir).dept_sales)
+
+
+def enrich_from_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Publish the enriched table built from CSV deliveries, a folder of files for each raw
+    table in ``csv_dir``, and return it as read back."""
+    sales, context, stores = (read_csv(spark, f"{csv_dir.rstrip('/')}/{name}", RAW_SCHEMAS[name])
+                              for name in ("dept_sales", "weekly_context", "stores"))
+    return publish_enriched(spark, csv_dir, enrich(sales, context, stores), sales)
 
 
 def _published_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched table as written by ``enrich_weekly_sales``, written first if absent
-    (without the write-time checks: the caller gates the table itself)."""
-    path = enriched_path(spark, data_dir)
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-    return spark.read.parquet(write_enriched(spark, data_dir, check=False))
+    """The enriched table as last published, published first if there is none."""
+    path = published_path(spark, data_dir)
+    return spark.read.parquet(path) if path else enrich_weekly_sales(spark, data_dir)
 
 
 def verify_enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ pruning reach the Parquet scans.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import business
@@ -14,10 +16,11 @@ from shelfwise.operators.enrich import enrich
 from shelfwise.sources.tables import read_raw
 
 
-def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched weekly-sales table built from the raw tables in ``data_dir``."""
+def enriched(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The enriched weekly-sales table built from the raw tables in ``data_dir``, with the
+    columns of the sales lines named in ``keep``."""
     raw = read_raw(spark, data_dir)
-    return enrich(raw.dept_sales, raw.weekly_context, raw.stores)
+    return enrich(raw.dept_sales, raw.weekly_context, raw.stores, keep=keep)
 
 
 def store_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,17 +50,53 @@ def read_raw(spark: SparkSession, data_dir: str) -> RawTables:
     return RawTables(*(read_table(spark, data_dir, n) for n in RAW_SCHEMAS))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+def csv_files_by_header(spark: SparkSession, path: str, names: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files under ``path``, grouped by the columns that their header lines name.
+
+    One pass over the first block of each file looks for the line with all ``names``, in any
+    order and among others; only that line and the file's path come back for each file. Files
+    without such a line raise an error, empty files are left out.
+    """
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    bare = F.lower(F.regexp_replace("value", r'[\s"\uFEFF]', ""))
+    wanted = F.array(*[F.lit(n.lower()) for n in names])
+    is_header = F.lower("value").contains(names[0].lower()) & (F.size(F.array_except(wanted, F.split(bare, ","))) == 0)
+    found = lines.where("file_block_start = 0").select("file_path", F.when(is_header, bare).alias("header")).distinct()
+    headers: dict[str, str | None] = {}
+    for file, header in found.collect():
+        headers[file] = header or headers.get(file)
+    missing = sorted(f for f, header in headers.items() if header is None)
+    if missing:
+        raise ValueError(f"no header line with the columns {names} in {missing[:5]}")
+    files: dict[tuple[str, ...], list[str]] = {}
+    for file, header in sorted(headers.items()):
+        files.setdefault(tuple(header.split(",")), []).append(unquote(file))
+    return files
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
              null_value: str = "NA") -> DataFrame:
-    """CSV scan with a header line and a null token.
+    """CSV files, each with a header line, as one table; ``null_value`` stands for null.
 
-    With a schema the scan is typed directly; without one Spark infers the types, which
-    costs an extra pass and turns an all-null column into a string.
+    With a schema, each file's columns are found by the names in its own header, so files may
+    order them differently and have others besides. Text keeps its white space, quotes and line
+    breaks; a value that does not fit its type stops the read. Files of tables without text
+    columns can't hold line breaks within a value, so they are split among tasks.
+
+    Without a schema Spark infers the types, which costs an extra pass and turns an all-null
+    column into a string; all files must then have their columns in the same order.
     """
-    reader = spark.read.option("header", True).option("nullValue", null_value)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)
+    reader = spark.read.options(header=True, nullValue=null_value, escape='"')
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    types = {f.name.lower(): f.dataType for f in schema}
+    reader = reader.options(mode="FAILFAST", multiLine=any(isinstance(t, T.StringType) for t in types.values()))
+    parts = [
+        reader.schema(T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])).csv(files)
+        .select(*[F.col(f.name.lower()).alias(f.name) for f in schema])
+        for header, files in csv_files_by_header(spark, path, schema.names).items()]
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -78,14 +115,17 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwriting CSV sink with a header.
+    """Overwriting CSV sink with a header, which ``read_csv`` reads back exactly. Nulls are
+    written as ``NA``, so a text ``NA`` comes back as null.
 
     ``single_file`` funnels the rows through one task; use it only for small reports such
     as metric tables, never for a table that grows with the data.
     """
     if single_file:
         df = df.coalesce(1)
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(
+        header=True, nullValue="NA", escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+        timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXX").csv(path)
 
 
 def land_tables(spark: SparkSession, data_dir: str, dest: str) -> DataFrame:
