@@ -53,13 +53,14 @@ def money_stddev(n: str | Column, total_cents: str | Column, square_cents: str |
     """Sample standard deviation, in dollars, from exact moments of cent amounts.
 
     ``n`` is the count of values, ``total_cents`` their exact sum and ``square_cents`` the
-    exact sum of their squares. Null for fewer than two values.
+    exact sum of their squares. Null for fewer than two values. The difference of the moments
+    is worked out in whole numbers, so equal values have a deviation of exactly 0; only where
+    it needs more than 38 digits are they taken as doubles.
     """
-    n = _col(n)
-    s = _col(total_cents).cast("double")
-    q = _col(square_cents).cast("double")
-    var = (q - s * s / n) / (n - 1)
-    return F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))) / 100)
+    n, s, q = _col(n), _col(total_cents), _col(square_cents)
+    whole = F.try_subtract(F.try_multiply(q, n.cast("decimal(20,0)")), F.try_multiply(s, s)).cast("double")
+    rough = q.cast("double") * n - s.cast("double") * s.cast("double")
+    return F.when(n >= 2, F.sqrt(F.greatest(F.coalesce(whole, rough), F.lit(0.0)) / (n * (n - 1))) / 100)
 
 
 def money_square_sum(c: str | Column) -> Column:

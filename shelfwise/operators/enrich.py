@@ -15,8 +15,9 @@ Plan shape. The fact table is shuffled once, on (store, week_date, is_holiday) a
 3. the join to the per-key table reuses that partitioning, so the lines are not moved
    again.
 
-A store with a large share of the rows spreads over its weeks, and each of its weeks over
-``SALTS`` partitions.
+A store with a large share of the rows spreads over its weeks. The lines of each key are
+counted along with step 1, and a key with more than a fraction of an average partition's share
+gets as many salts as it takes to stay below it, so no key can burden one task.
 """
 
 from __future__ import annotations
@@ -37,8 +38,8 @@ from shelfwise.sources.schemas import (
 )
 
 
-#: Parts that the lines of one store, week and flag are spread over.
-SALTS = 8
+#: A key's lines are cut so that a part has at most this fraction of the average partition.
+PARTS_OF_PARTITION = 4
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -82,6 +83,16 @@ def context_for_keys(keys: DataFrame, context: DataFrame, stores: DataFrame) ->
     return keys.join(ctx, CONTEXT_KEYS, "left").join(attrs, "store", "left")
 
 
+def _key_parts(rows: DataFrame) -> DataFrame:
+    """The context keys of ``rows`` with ``_parts``, over how many salts each one's rows are
+    spread. As a part has a fixed share of all rows, the keys with more than one are fewer than
+    ``PARTS_OF_PARTITION`` for each shuffle partition, however large the table."""
+    counts = rows.groupBy(*CONTEXT_KEYS).agg(F.count(F.lit(1)).alias("_n"))
+    parts = PARTS_OF_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.col("_n") / rows.agg(F.count(F.lit(1))).scalar()
+    return counts.select(*CONTEXT_KEYS, F.ceil(share * parts).cast("int").alias("_parts"))
+
+
 def enrich_rows(rows: DataFrame, context: DataFrame, stores: DataFrame,
                 fill: float | None = 0.0, dedupe: bool = False) -> DataFrame:
     """Attach context, store attributes, calendar parts and markdown total to rows keyed by
@@ -89,20 +100,21 @@ def enrich_rows(rows: DataFrame, context: DataFrame, stores: DataFrame,
 
     With ``dedupe`` the rows are partitioned once, on the keys and a salt drawn from the
     whole row; both the de-duplication and the join run on that partitioning. Identical rows
-    share a salt, while the many lines of one large store and week spread over ``SALTS``
-    partitions, for each of which the small table of keys is repeated.
+    share a salt, while the many lines of one heavy key spread over its ``parts``, for each of
+    which the key's context is repeated.
     """
     require_columns(rows, CONTEXT_KEYS, "rows")
     require_columns(context, REQUIRED_COLUMNS["weekly_context"], "weekly_context")
     require_columns(stores, REQUIRED_COLUMNS["stores"], "stores")
-    keys = rows.select(*CONTEXT_KEYS).distinct()
-    per_key = context_for_keys(keys, context, stores)
-    on = list(CONTEXT_KEYS)
     if dedupe:
-        on.append("_salt")
-        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int"))
-        rows = rows.repartition(*on).dropDuplicates()
-        per_key = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        keys, on = _key_parts(rows), [*CONTEXT_KEYS, "_salt"]
+        salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_parts", F.lit(1))).cast("int")
+        heavy = F.broadcast(keys.where("_parts > 1"))
+        rows = rows.join(heavy, CONTEXT_KEYS, "left").select(*rows.columns, salt.alias("_salt")).repartition(*on).dropDuplicates()
+        per_key = context_for_keys(keys, context, stores).withColumn(
+            "_salt", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")
+    else:
+        on, per_key = list(CONTEXT_KEYS), context_for_keys(rows.select(*CONTEXT_KEYS).distinct(), context, stores)
     joined = rows.join(per_key, on, "left").drop("_salt")
     out = add_markdown_total(add_calendar(joined))
     return fill_context(out, fill)

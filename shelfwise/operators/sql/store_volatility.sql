@@ -4,13 +4,13 @@ WITH weekly AS (
 ), per_store AS (
     SELECT store, store_type, COUNT(*) AS total_weeks, COUNT(c) AS n,
            CAST(CAST(SUM(c) AS VARCHAR) AS DOUBLE) AS s,
-           CAST(CAST(SUM(c * c) AS VARCHAR) AS DOUBLE) AS q
+           CAST(CAST(CAST(SUM(c * c) AS HUGEINT) * COUNT(c) - CAST(SUM(c) AS HUGEINT) * CAST(SUM(c) AS HUGEINT) AS VARCHAR) AS DOUBLE) AS spread
     FROM weekly GROUP BY store, store_type
     HAVING COUNT(*) >= 30
 ), moments AS (
     SELECT store, store_type, total_weeks,
            s / 100 / NULLIF(n, 0) AS mean,
-           CASE WHEN n >= 2 THEN sqrt(greatest((q - s * s / n) / (n - 1), 0.0)) / 100 END AS sd
+           CASE WHEN n >= 2 THEN sqrt(spread / (n * (n - 1))) / 100 END AS sd
     FROM per_store
 ), stats AS (
     SELECT store, store_type, total_weeks,

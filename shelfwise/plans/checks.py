@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.operators import quality
 from shelfwise.plans.reports import enriched
-from shelfwise.sources.schemas import LINE_COLUMNS, RAW_SCHEMAS, ROLES
-from shelfwise.sources.tables import dataset_zone, read_raw, table_path, write_parquet
+from shelfwise.sources.schemas import DEPT_SALES, LINE_COLUMNS, RAW_SCHEMAS, ROLES
+from shelfwise.sources.tables import dataset_zone, read_raw, read_written, table_path, write_parquet
 
 
 def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,8 @@ def quarantine_invalid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         "disposition", F.when(F.col("reason").isNull(), "valid").otherwise("quarantined"))
     path = dataset_zone(spark, data_dir, "checked_sales_lines")
     write_parquet(classified, path, partition_by=["disposition"])
-    written = spark.read.parquet(path)
+    written = read_written(spark, path, T.StructType(
+        [DEPT_SALES[c] for c in LINE_COLUMNS] + [T.StructField(c, T.StringType()) for c in ("reason", "disposition")]))
     return written.where(F.col("disposition") == "quarantined").select(*LINE_COLUMNS, "reason")
 
 

@@ -6,7 +6,6 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from shelfwise.operators import business, quality
 from shelfwise.operators.enrich import enrich
 from shelfwise.plans.reports import enriched
 from shelfwise.sources.schemas import ENRICHED_COLUMNS, LINE_COLUMNS, RAW_SCHEMAS
-from shelfwise.sources.tables import dataset_zone, land_tables, read_csv, read_raw, write_parquet
+from shelfwise.sources.tables import dataset_zone, land_tables, read_csv, read_raw, read_written, write_parquet
 
 
 def land_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,12 +26,7 @@ ENRICHED_LOG = "version bigint, path string"
 
 def published_path(spark: SparkSession, data_dir: str) -> str | None:
     """Folder of the enriched table that was published last, None if there is none."""
-    try:
-        log = spark.read.schema(ENRICHED_LOG).parquet(dataset_zone(spark, data_dir, "enriched_versions"))
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return None
+    log = read_written(spark, dataset_zone(spark, data_dir, "enriched_versions"), ENRICHED_LOG)
     return log.agg(F.max_by("path", "version")).first()[0]
 
 

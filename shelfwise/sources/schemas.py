@@ -68,6 +68,13 @@ ENRICHED_COLUMNS = (
     + ["store_type", "store_size", "year", "month", "week_of_year", "markdown_total"]
 )
 
+ENRICHED = T.StructType(
+    [DEPT_SALES[c] for c in ENRICHED_COLUMNS[:5]] + [WEEKLY_CONTEXT[c] for c in CONTEXT_MEASURES]
+    + [STORES["store_type"], STORES["store_size"]]
+    + [T.StructField(c, T.IntegerType()) for c in ("year", "month", "week_of_year")]
+    + [T.StructField("markdown_total", T.DoubleType())]
+)
+
 # Columns each raw table must carry for the jobs to run (matched without regard to case).
 REQUIRED_COLUMNS = {
     "stores": ["store", "store_type", "store_size"],

@@ -24,11 +24,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.operators.enrich import enrich_rows
-from shelfwise.sources.schemas import ENRICHED_COLUMNS, LINE_COLUMNS
+from shelfwise.sources.schemas import ENRICHED, ENRICHED_COLUMNS, LINE_COLUMNS
+from shelfwise.sources.tables import read_written
 
 WEEK_SECONDS = 7 * 86400
+PROGRESS = "arrival_batch long, lines long, recorded long"
 
 
 def arrival_batch(width_seconds: int) -> F.Column:
@@ -37,12 +40,7 @@ def arrival_batch(width_seconds: int) -> F.Column:
 
 def committed_batches(spark: SparkSession, progress_path: str) -> dict[int, int]:
     """The recorded batches, each with the number of lines it had when last recorded."""
-    try:
-        log = spark.read.parquet(progress_path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return {}
-        raise
+    log = read_written(spark, progress_path, PROGRESS)
     return dict(log.groupBy("arrival_batch").agg(F.max_by("lines", "recorded")).collect())
 
 
@@ -86,13 +84,13 @@ def run_increment(spark: SparkSession, sales: DataFrame, context: DataFrame, sto
     (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("arrival_batch").parquet(table_path))
     now = time.time_ns()
-    spark.createDataFrame([(b, counts[b], now) for b in todo], "arrival_batch long, lines long, recorded long") \
+    spark.createDataFrame([(b, counts[b], now) for b in todo], PROGRESS) \
         .write.mode("append").parquet(progress_path)
     return todo
 
 
 def read_increments(spark: SparkSession, table_path: str, progress_path: str) -> DataFrame:
     """The enriched table as of the recorded batches."""
-    done = spark.read.parquet(progress_path).select("arrival_batch").distinct()
-    table = spark.read.parquet(table_path)
+    done = read_written(spark, progress_path, PROGRESS).select("arrival_batch").distinct()
+    table = read_written(spark, table_path, T.StructType([*ENRICHED, T.StructField("arrival_batch", T.LongType())]))
     return table.join(done, "arrival_batch", "left_semi").select(*ENRICHED_COLUMNS)

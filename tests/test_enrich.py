@@ -74,6 +74,24 @@ def test_a_store_with_a_third_of_the_lines_does_not_make_a_hot_partition(spark):
     assert hot > 1
 
 
+def test_a_key_with_a_tenth_of_the_lines_burdens_no_task(spark):
+    from pyspark.sql import functions as F
+
+    rows = spark.range(40000).select(
+        F.when(F.col("id") % 10 == 0, 1).otherwise(F.col("id") % 997 + 2).alias("store"), F.col("id").cast("int").alias("dept"),
+        F.lit(FRI).alias("week_date"), F.lit(1.0).alias("weekly_sales"), F.lit(False).alias("is_holiday"), F.lit(ts(2022, 3, 5)).alias("loaded_at"))
+    _, context, stores = tables(spark, [], [], [(1, "A", 100)])
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        e = enrich(rows, context, stores)
+        sizes = sorted(r["count"] for r in e.groupBy(F.spark_partition_id()).count().collect())
+    finally:
+        spark.conf.set(key, before)
+    assert sum(sizes) == 40000 and sizes[-1] <= 2 * sizes[len(sizes) // 2]
+
+
 def test_enrichment_names_missing_input_columns(spark):
     import pytest
 

@@ -1,6 +1,8 @@
 from datetime import date
 
-from shelfwise.functions.exprs import band, markdown_total, pct, r2, size_group
+from pyspark.sql import functions as F
+
+from shelfwise.functions.exprs import band, markdown_total, money_square_sum, money_stddev, money_sum_cents, pct, r2, size_group
 from shelfwise.operators.enrich import add_calendar
 
 
@@ -46,3 +48,12 @@ def test_exact_cent_sums_do_not_depend_on_partitioning(spark):
     one = df.coalesce(1).agg(money(money_sum_cents("x"))).first()[0]
     many = df.repartition(7).agg(money(money_sum_cents("x"))).first()[0]
     assert one == many == round(sum(round(v * 100) for v in values) / 100, 2)
+
+
+def test_equal_amounts_have_no_deviation(spark):
+    rows = spark.createDataFrame([(12_345_678.91,)] * 143, "x double")
+    sums = rows.agg(F.count("x").alias("n"), money_sum_cents("x").alias("s"), money_square_sum("x").alias("q"))
+    assert sums.select(money_stddev("n", "s", "q")).first()[0] == 0.0
+    huge = spark.createDataFrame([(2, "9" * 30, "9" * 38)], "n long, s string, q string").selectExpr(
+        "n", "cast(s as decimal(38,0)) s", "cast(q as decimal(38,0)) q")
+    assert huge.select(money_stddev("n", "s", "q")).first()[0] is not None

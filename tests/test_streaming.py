@@ -5,7 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import functions as F
 
 from shelfwise.operators.enrich import enrich
-from shelfwise.sources.schemas import DEPT_SALES, STORES, WEEKLY_CONTEXT
+from shelfwise.plans import checks
+from shelfwise.plans import incremental as plans
+from shelfwise.sources.schemas import DEPT_SALES, RAW_SCHEMAS, STORES, WEEKLY_CONTEXT
 from shelfwise.streaming import incremental, week_totals
 from tests.conftest import ts
 
@@ -103,3 +105,11 @@ def test_lines_that_land_in_a_recorded_window_are_added(spark, tmp_path):
         assert not incremental.run_increment(spark, landed, context, stores, table, progress, 91 * 86400)
         got = sorted(incremental.read_increments(spark, table, progress).collect(), key=str)
         assert got == sorted(enrich(landed, context, stores).collect(), key=str)
+
+
+def test_jobs_on_a_feed_without_lines_return_no_rows(spark, tmp_path):
+    for name, schema in RAW_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    # The stream reads files, and one empty file has landed.
+    for job in (plans.incremental_enrich_restart, plans.streaming_store_week_totals, checks.quarantine_invalid_sales):
+        assert job(spark, str(tmp_path)).collect() == []
