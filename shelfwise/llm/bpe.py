@@ -23,10 +23,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.batches import free_memory, slices
 from shelfwise.llm.corpus import free_name
 
 #: The split pattern of byte-level BPE vocabularies of this family.
@@ -38,8 +38,6 @@ CACHED_CHUNKS = 500_000
 #: Longer words have their prefixes solved in order, which keeps the recursion shallow.
 LONG_WORD = 200
 COMPARED_PAIRS = 200_000
-#: Texts are encoded and returned in slices of about this many bytes, or one longer text.
-SLICE_BYTES = 1 << 20
 
 
 def _byte_letters() -> list[str]:
@@ -250,16 +248,6 @@ def read_tokenizer(path: str) -> str:
         return f.read()
 
 
-def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """The texts in order, a few at a time: at most ``most_bytes`` together, but at least one."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0), dtype=np.int64)
-    start = done = 0
-    while start < len(texts):
-        end = max(start + 1, int(np.searchsorted(ends, done + most_bytes, "right")))
-        yield texts.slice(start, end - start)
-        start, done = end, int(ends[end - 1])
-
-
 def encode_column(spark: SparkSession, text: Column, tokenizer_json: str) -> Column:
     """A text column's ``token_ids`` and ``decoded_text``, the text read back from them, as
     a struct; a null text has no ids."""
@@ -272,7 +260,7 @@ def encode_column(spark: SparkSession, text: Column, tokenizer_json: str) -> Col
             for part in slices(texts):
                 ids = encoder.encode_all(part)
                 yield pa.StructArray.from_arrays([ids, encoder.decode_all(ids)], ["token_ids", "decoded_text"])
-        pa.default_memory_pool().release_unused()  # the worker lives on and serves other tasks
+        free_memory()
 
     return encoded(text)
 

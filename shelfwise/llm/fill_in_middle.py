@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.bpe import slices
+from shelfwise.llm.batches import free_memory, slices
 from shelfwise.llm.corpus import free_name
 from shelfwise.llm.words import utf8
 
@@ -88,7 +88,7 @@ def parts_column(text: Column, first: Column, second: Column) -> Column:
                 yield pa.StructArray.from_arrays(
                     [pa.array(n), *[pa.array(p, pa.binary()).cast(pa.string()) for p in pieces]],
                     ["n_units", "prefix", "middle", "suffix"])
-        pa.default_memory_pool().release_unused()  # the worker lives on and serves other tasks
+        free_memory()
 
     return parts(text, first, second)
 

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.batches import text_function
 from shelfwise.llm.corpus import free_name, pinned
 from shelfwise.llm.words import utf8, window_hashes, word_hashes
 
@@ -90,7 +91,7 @@ def rating_column(spark: SparkSession, text: Column, model_path: str) -> Column:
         model = spark.sparkContext.broadcast(f.read())
     fields = [f"{c}: bigint" for c in _COUNTS] + [f"{c}: double" for c in _MEASURES]
 
-    @F.arrow_udf(f"struct<{', '.join(fields)}>")
+    @text_function(f"struct<{', '.join(fields)}>")
     def rate(texts: pa.Array) -> pa.Array:
         processor, is_byte = _pieces(model.value)
         rows = []
