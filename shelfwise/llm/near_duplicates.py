@@ -20,12 +20,14 @@ less the more alike it is.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.batches import free_memory, text_function
 from shelfwise.llm.components import components
 from shelfwise.llm.corpus import free_name, pinned
 from shelfwise.llm.words import mixed, shingle_sets, utf8
@@ -36,7 +38,6 @@ MOST_MISSED = 7.5e-6
 #: Shingles are counted by this many of their hash values, whatever the size of the corpus.
 #: The counts only decide an order, so shingles that share a count do no harm.
 _CELLS = 1 << 16
-_CHUNK = 1 << 18
 
 
 def bands_for(percent: int) -> int:
@@ -76,18 +77,9 @@ def _signatures(texts: list[bytes], size: int, n_bands: int) -> tuple[list, ...]
 
 
 def _signature_column(size: int, n_bands: int):
-    @F.arrow_udf("struct<n_shingles: bigint, key1: bigint, key2: bigint, bands: array<bigint>>")
+    @text_function("struct<n_shingles: bigint, key1: bigint, key2: bigint, bands: array<bigint>>")
     def signature(texts: pa.Array) -> pa.Array:
-        parts, batch, held = [], [], 0
-        for text in [*utf8(texts), None]:  # a few texts at a time, to bound the memory
-            if text is not None:
-                batch.append(text)
-                held += len(text)
-            if batch and (text is None or held >= _CHUNK):
-                parts.append(_signatures(batch, size, n_bands))
-                batch, held = [], 0
-        columns = [np.concatenate([p[i] for p in parts]) if parts else np.zeros(0, np.int64) for i in range(3)]
-        bands = [b for p in parts for b in p[3]]
+        *columns, bands = _signatures(list(utf8(texts)), size, n_bands)
         return pa.StructArray.from_arrays(
             [*map(pa.array, columns), pa.array(bands, pa.list_(pa.int64()))], ["n_shingles", "key1", "key2", "bands"])
 
@@ -96,15 +88,18 @@ def _signature_column(size: int, n_bands: int):
 
 def _similar_column(size: int, percent: int):
     @F.arrow_udf("boolean")
-    def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        verdicts, last, known = [], None, None
-        for x, y in zip(utf8(a), utf8(b)):
-            if y != last:  # neighbouring rows often share one side
-                last, known = y, shingle_sets([y], size)[0]
-            own = shingle_sets([x], size)[0]
-            common = len(np.intersect1d(own, known, assume_unique=True))
-            verdicts.append(100 * common >= percent * (len(own) + len(known) - common))
-        return pa.array(verdicts, pa.bool_())
+    def similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        last, known = None, None
+        for a, b in batches:
+            verdicts = []
+            for x, y in zip(utf8(a), utf8(b)):
+                if y != last:  # neighbouring rows often share one side
+                    last, known = y, shingle_sets([y], size)[0]
+                own = shingle_sets([x], size)[0]
+                common = len(np.intersect1d(own, known, assume_unique=True))
+                verdicts.append(100 * common >= percent * (len(own) + len(known) - common))
+            yield pa.array(verdicts, pa.bool_())
+        free_memory()
 
     return similar
 
@@ -116,6 +111,7 @@ def _shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
         for batch in batches:
             for text in utf8(batch.column(0)):
                 total += np.bincount(shingle_sets([text], size)[0] % np.uint64(_CELLS), minlength=_CELLS)
+        free_memory()
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["cell", "n"])
 
@@ -131,7 +127,7 @@ def _rarest_column(texts: DataFrame, size: int, percent: int):
     most the same size that is alike enough has one of them."""
     shared = texts.sparkSession.sparkContext.broadcast(_shingle_counts(texts, size))
 
-    @F.arrow_udf("array<bigint>")
+    @text_function("array<bigint>")
     def rarest(column: pa.Array) -> pa.Array:
         found = []
         for text in utf8(column):
@@ -148,13 +144,19 @@ def _sharing_rare_shingles(classes: DataFrame, size: int, percent: int) -> DataF
     set first. ``classes`` has ``class``, ``n_shingles``, ``component`` and ``text``."""
     rare = pinned(classes.select("class", "n_shingles", "component", F.posexplode(
         _rarest_column(classes, size, percent)("text")).alias("place", "shingle")))
+    # Members of one component need no comparison. So of each shingle, those in its largest
+    # component, however many, only meet the others.
+    held = rare.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.max_by("component", "n").alias("largest"), F.count("*").alias("components")).where("components > 1")
+    rare = pinned(rare.join(held.drop("components"), "shingle").withColumn("inside", F.col("component") == F.col("largest")))
     a, b = (rare.select("shingle", F.struct("n_shingles", "class").alias(f"rank_{s}"), F.col("component").alias(f"component_{s}"),
-                        (F.col("n_shingles") - F.col("place")).alias(f"left_{s}")) for s in "ab")
+                        (F.col("n_shingles") - F.col("place")).alias(f"left_{s}"), F.col("inside").alias(f"inside_{s}")) for s in "ab")
     n_a, n_b = F.col("rank_a.n_shingles"), F.col("rank_b.n_shingles")
     # Alike sets have at least percent / (100 + percent) of their summed sizes in common. The
     # first shingle they share, in the common order, leaves that many in both.
     b = b.where(F.col("left_b") * (100 + percent) >= 2 * percent * n_b)
-    return a.join(b, "shingle").where(
+    both = a.where("NOT inside_a").join(b, "shingle").union(a.where("inside_a").join(b.where("NOT inside_b"), "shingle"))
+    return both.where(
         (F.col("rank_a") > F.col("rank_b")) & (F.col("component_a") != F.col("component_b")) & (n_b * 100 >= n_a * percent)
         & (F.least("left_a", "left_b") * (100 + percent) >= percent * (n_a + n_b))
     ).selectExpr("rank_a.class a", "rank_b.class b").distinct()
