@@ -9,19 +9,21 @@ The two line sequences are then aligned by patience diff: lines that occur once
 the alignment, and the stretches between anchors are aligned in turn. Runs of aligned lines with
 ``LEAST_WORDS`` words or more are deleted from the later document; shorter ones, such as
 greetings and headings, stay. An alignment pairs each line once and in order, so passages that
-are repeated or stand in another order are found by the runs that both documents have.
+are repeated or stand in another order are aligned once more, each by itself.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.batches import free_memory
 from shelfwise.llm.corpus import free_name, pinned
 from shelfwise.llm.words import run_hashes
 
@@ -77,46 +79,55 @@ def shortest_runs(lines: list[int], words: list[int], least: int) -> tuple[np.nd
     return starts, ends, run_hashes(np.array(lines, np.int64).view(np.uint64), starts, ends)
 
 
-def common_runs(a: list[int], b: list[int], words: list[int], least: int) -> list[int]:
-    """Positions in ``a`` of runs of lines with at least ``least`` words that ``b`` has anywhere."""
-    known = dict(zip(a, words))
-    starts, ends, runs = shortest_runs(a, words, least)
-    # A line that only b has ends up in no common run, whatever its words.
-    shared = np.isin(runs, shortest_runs(b, [known.get(x, least) for x in b], least)[2])
-    depth = np.zeros(len(a) + 1, np.int64)
-    np.add.at(depth, starts[shared], 1)
-    np.add.at(depth, ends[shared], -1)
-    return np.flatnonzero(np.cumsum(depth)).tolist()
+def _blocks(pairs: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """First and last position in the first document of each stretch of neighbouring pairs."""
+    start = 0
+    for n in range(1, len(pairs) + 1):
+        if n == len(pairs) or pairs[n] != (pairs[n - 1][0] + 1, pairs[n - 1][1] + 1):
+            yield pairs[start][0], pairs[n - 1][0]
+            start = n
 
 
 def common_blocks(a: list[int], b: list[int], words: list[int], least: int) -> list[int]:
     """Positions in ``a`` of runs of lines with at least ``least`` words that are aligned with
-    ``b``, or that ``b`` has in another place."""
-    deleted, run, last = [], [], (-2, -2)
-    for i, j in [*align(a, b), (-2, -2)]:
-        if (i, j) != (last[0] + 1, last[1] + 1):
-            if sum(words[k] for k in run) >= least:
-                deleted += run
-            run = []
-        run.append(i)
-        last = i, j
-    return sorted({*deleted, *common_runs(a, b, words, least)})
+    ``b``. An alignment pairs each line once and in order, so passages of ``b`` that ``a``
+    repeats or has in another order are aligned once more by themselves."""
+    total = np.concatenate([[0], np.cumsum(np.array(words, np.int64))])
+    deleted = np.zeros(len(a), bool)
+
+    def delete(pairs: list[tuple[int, int]], offset: int) -> None:
+        for first, last in _blocks(pairs):
+            if total[offset + last + 1] - total[offset + first] >= least:
+                deleted[offset + first:offset + last + 1] = True
+
+    delete(align(a, b), 0)
+    known = dict(zip(a, words))
+    # A line that only b has ends up in no common run, whatever its words.
+    place = {run: (s, e) for s, e, run in zip(*map(np.ndarray.tolist, shortest_runs(b, [known.get(x, least) for x in b], least)))}
+    for s, e, run in zip(*map(np.ndarray.tolist, shortest_runs(a, words, least))):
+        if run in place and not deleted[s:e].all():
+            delete(align(a[s:e], b[slice(*place[run])]), s)
+    return np.flatnonzero(deleted).tolist()
 
 
 def _runs_column(least: int):
     @F.arrow_udf("array<bigint>")
-    def runs(lines: pa.Array, words: pa.Array) -> pa.Array:
-        return pa.array([np.unique(shortest_runs(a, w, least)[2]).view(np.int64) for a, w in zip(
-            lines.to_pylist(), words.to_pylist())], pa.list_(pa.int64()))
+    def runs(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for lines, words in batches:
+            yield pa.array([np.unique(shortest_runs(a.as_py(), w.as_py(), least)[2]).view(np.int64) for a, w in zip(lines, words)],
+                           pa.list_(pa.int64()))
+        free_memory()
 
     return runs
 
 
 def _blocks_column(least: int):
     @F.arrow_udf("array<int>")
-    def blocks(later: pa.Array, earlier: pa.Array, words: pa.Array) -> pa.Array:
-        return pa.array([common_blocks(a, b, w, least) for a, b, w in zip(
-            later.to_pylist(), earlier.to_pylist(), words.to_pylist())], pa.list_(pa.int32()))
+    def blocks(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for later, earlier, words in batches:
+            yield pa.array([common_blocks(a.as_py(), b.as_py(), w.as_py(), least) for a, b, w in zip(later, earlier, words)],
+                           pa.list_(pa.int32()))
+        free_memory()
 
     return blocks
 

@@ -249,3 +249,30 @@ def test_classifier_learns_from_bad_passages():
     held = train.scores(good[90:] + bad[45:])
     assert (held[:30] > 0.5).mean() > 0.9 and (held[30:] < 0.3).mean() > 0.9
     assert len(train.scores([b"", b" "])) == 2
+
+
+def test_deleted_lines_are_those_of_all_common_runs(monkeypatch):
+    draw = random.Random(12)
+    lines = lambda: [draw.randint(1, 8) for _ in range(draw.randint(1, 14))]
+    cases = [(lines(), lines()) for _ in range(3000)]
+    size = {i: [1, 2, 3, 5][i % 4] for i in range(1, 9)}
+    for a, b in cases:
+        words_of_a, expected = [size[x] for x in a], set()
+        for i in range(len(a)):
+            for j in range(i + 1, len(a) + 1):
+                if sum(words_of_a[i:j]) >= 5 and any(a[i:j] == b[k:k + j - i] for k in range(len(b))):
+                    expected |= set(range(i, j))
+        assert line_dedup.common_blocks(a, b, words_of_a, 5) == sorted(expected)
+    monkeypatch.setattr(line_dedup, "align", lambda a, b: [])
+    assert not any(line_dedup.common_blocks(a, b, [size[x] for x in a], 5) for a, b in cases)
+
+
+def test_comparisons_grow_with_the_group_not_its_square(spark):
+    # Made-up near copies of one text, of which all but two are in one component already.
+    base = words(40, 120)
+    def compared(n: int) -> int:
+        rows = [((i, 0), 116, (0 if i > 1 else i, 0), " ".join([*base[:i % 100], f"edit{i}", *base[i % 100 + 1:]])) for i in range(n)]
+        classes = spark.createDataFrame(rows, "class struct<doc_id: long, text_hash: long>, n_shingles long, component struct<doc_id: long, text_hash: long>, text string")
+        return near_duplicates._sharing_rare_shingles(classes, 5, 80).count()
+    small, large = compared(100), compared(200)
+    assert 0 < large <= 2.5 * small and large <= 2 * 200
