@@ -161,7 +161,8 @@ def shared_blocks(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
         sequences.select(F.col("doc").alias("earlier"), F.col("hashes").alias("others")), "earlier")
     found = both.select(
         "doc", F.size("words").alias("lines"), _blocks_column(least)("hashes", "others", "words").alias("at"))
-    found = found.where(F.size("at") > 0).groupBy("doc", "lines").agg(F.flatten(F.collect_list("at")).alias("at"))
+    # A filter before the grouping would align every pair a second time, in workers of its own.
+    found = found.groupBy("doc", "lines").agg(F.flatten(F.collect_list("at")).alias("at")).where(F.size("at") > 0)
     return found.select("doc.*", _marks_column()("at", "lines").alias("deleted"))
 
 
