@@ -139,27 +139,32 @@ def _rarest_column(texts: DataFrame, size: int, percent: int):
     return rarest
 
 
-def _sharing_rare_shingles(classes: DataFrame, size: int, percent: int) -> DataFrame:
+def _sharing_rare_shingles(classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs (a, b) of classes in different components that may be alike enough, the larger
-    set first. ``classes`` has ``class``, ``n_shingles``, ``component`` and ``text``."""
-    rare = pinned(classes.select("class", "n_shingles", "component", F.posexplode(
-        _rarest_column(classes, size, percent)("text")).alias("place", "shingle")))
+    set first. ``classes`` has ``class``, ``n_shingles``, ``component`` and ``text``; shingles
+    are counted over ``texts``. Rows per shingle carry hashes of classes and components."""
+    key = F.xxhash64("class")
+    rare = pinned(classes.select(key.alias("key"), F.xxhash64("component").alias("of"), F.col("n_shingles").alias("n"), F.posexplode(
+        _rarest_column(texts, size, percent)("text")).alias("place", "shingle")))
     # Members of one component need no comparison. So of each shingle, those in its largest
     # component, however many, only meet the others.
-    held = rare.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle").agg(
-        F.max_by("component", "n").alias("largest"), F.count("*").alias("components")).where("components > 1")
-    rare = pinned(rare.join(held.drop("components"), "shingle").withColumn("inside", F.col("component") == F.col("largest")))
-    a, b = (rare.select("shingle", F.struct("n_shingles", "class").alias(f"rank_{s}"), F.col("component").alias(f"component_{s}"),
-                        (F.col("n_shingles") - F.col("place")).alias(f"left_{s}"), F.col("inside").alias(f"inside_{s}")) for s in "ab")
-    n_a, n_b = F.col("rank_a.n_shingles"), F.col("rank_b.n_shingles")
+    held = rare.groupBy("shingle", "of").agg(F.count("*").alias("times")).groupBy("shingle").agg(
+        F.max_by("of", "times").alias("largest"), F.count("*").alias("components")).where("components > 1")
+    marked = rare.join(held, "shingle").select("shingle", "key", "of", "n", (F.col("n") - F.col("place")).alias("left"),
+                                               (F.col("of") == F.col("largest")).alias("inside"))
+    a, b = (marked.withColumnsRenamed({c: f"{c}_{side}" for c in marked.columns if c != "shingle"}) for side in "ab")
     # Alike sets have at least percent / (100 + percent) of their summed sizes in common. The
     # first shingle they share, in the common order, leaves that many in both.
-    b = b.where(F.col("left_b") * (100 + percent) >= 2 * percent * n_b)
+    b = b.where(F.col("left_b") * (100 + percent) >= 2 * percent * F.col("n_b"))
     both = a.where("NOT inside_a").join(b, "shingle").union(a.where("inside_a").join(b.where("NOT inside_b"), "shingle"))
-    return both.where(
-        (F.col("rank_a") > F.col("rank_b")) & (F.col("component_a") != F.col("component_b")) & (n_b * 100 >= n_a * percent)
-        & (F.least("left_a", "left_b") * (100 + percent) >= percent * (n_a + n_b))
-    ).selectExpr("rank_a.class a", "rank_b.class b").distinct()
+    found = both.where(
+        ((F.col("n_a") > F.col("n_b")) | (F.col("n_a") == F.col("n_b")) & (F.col("key_a") > F.col("key_b")))
+        & (F.col("of_a") != F.col("of_b")) & (F.col("n_b") * 100 >= F.col("n_a") * percent)
+        & (F.least("left_a", "left_b") * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b")))
+    ).select("key_a", "key_b").distinct()
+    for side in "ab":
+        found = found.join(texts.select(F.col("class").alias(side), key.alias(f"key_{side}")), f"key_{side}")
+    return found.select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -206,7 +211,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFr
     placed = grouped(shared.select("band", "bucket", "class", "n_shingles"), groups)
     split = placed.groupBy("band", "bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     rest = placed.join(split.select("band", "bucket"), ["band", "bucket"]).select("class", "n_shingles", "component").distinct()
-    more = _confirmed(_sharing_rare_shingles(pinned(rest.join(texts, "class")), size, percent), texts, size, percent)
+    more = _confirmed(_sharing_rare_shingles(rest.join(texts, "class"), texts, size, percent), texts, size, percent)
     if not more.isEmpty():
         groups = components(links.union(more))
 

@@ -273,6 +273,6 @@ def test_comparisons_grow_with_the_group_not_its_square(spark):
     def compared(n: int) -> int:
         rows = [((i, 0), 116, (0 if i > 1 else i, 0), " ".join([*base[:i % 100], f"edit{i}", *base[i % 100 + 1:]])) for i in range(n)]
         classes = spark.createDataFrame(rows, "class struct<doc_id: long, text_hash: long>, n_shingles long, component struct<doc_id: long, text_hash: long>, text string")
-        return near_duplicates._sharing_rare_shingles(classes, 5, 80).count()
+        return near_duplicates._sharing_rare_shingles(classes, classes, 5, 80).count()
     small, large = compared(100), compared(200)
     assert 0 < large <= 2.5 * small and large <= 2 * 200
