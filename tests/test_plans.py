@@ -17,8 +17,8 @@ def executed(df) -> str:
 
 def fact_exchanges(plan: str) -> int:
     """Exchanges fed by a scan of the sales lines with all six columns, directly or through
-    projections and filters."""
-    lines = [x for x in plan.split("\n") if not re.match(r"[\s:+*()\d-]*(Project|Filter) ", x)]
+    projections, filters and joins with a broadcast table, which leave the lines where they are."""
+    lines = [x for x in plan.split("\n") if not re.match(r"[\s:+*()\d-]*(Project|Filter|BroadcastHashJoin) ", x)]
     return sum("Exchange" in line and "dept_sales.parquet" in below and "loaded_at" in below
                for line, below in zip(lines, lines[1:]))
 
