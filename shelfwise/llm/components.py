@@ -4,6 +4,9 @@ Large-star links every larger neighbour of a node to the smallest node around it
 the smaller ones. Each step keeps components as they are and brings their nodes closer to
 the smallest, until every edge leads there. A step is a minimum per node, joined back to the
 edges, so no task needs all neighbours of a node at once.
+
+The edges get as many tasks as their number asks for. A graph that fits one task is joined
+there, without a shuffle; larger ones are shuffled by node.
 """
 
 from __future__ import annotations
@@ -13,6 +16,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.corpus import pinned
 
+#: Edges for each task, two short ids each.
+EDGES_PER_TASK = 50_000
+
 
 def _star(edges: DataFrame) -> DataFrame:
     """Link the ``node`` of each edge's ``other`` end to the smallest node around ``node``."""
@@ -26,7 +32,8 @@ def components(edges: DataFrame) -> DataFrame:
     edges with a null end are left out."""
     def settled(df: DataFrame) -> tuple[DataFrame, tuple]:
         df = pinned(df.where("a > b").distinct())
-        return df, tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        state = tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        return df.coalesce(1 + state[0] // EDGES_PER_TASK), state
 
     edges, state = settled(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     while state[0]:

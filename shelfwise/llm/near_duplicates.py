@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.batches import free_memory, text_function
 from shelfwise.llm.components import components
-from shelfwise.llm.corpus import free_name, pinned
+from shelfwise.llm.corpus import free_name, join_small, pinned
 from shelfwise.llm.words import mixed, shingle_sets, utf8
 
 ROWS = 4
@@ -199,14 +199,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFr
     shared = pinned(members.join(first, ["band", "bucket"]))
     stars = shared.where((F.col("class") > F.col("first.class")) & may_match(F.col("n_shingles"), F.col("first.n_shingles"))
                          ).select(F.col("class").alias("a"), F.col("first.class").alias("b")).distinct()
-    texts = pinned(docs.select(text_of.alias("class"), "text").join(shared.select("class").distinct(), "class", "left_semi")
-                   .dropDuplicates(["class"]))
+    texts = pinned(join_small(docs.select(text_of.alias("class"), "text"), pinned(shared.select("class").distinct()),
+                              ["class"], "left_semi").dropDuplicates(["class"]))
     links = _confirmed(stars, texts, size, percent)
     groups = components(links)
 
     def grouped(df: DataFrame, found: DataFrame) -> DataFrame:
-        return df.join(found, F.col("class") == F.col("node"), "left").withColumn(
-            "component", F.coalesce("component", "class")).drop("node")
+        return join_small(df, found.withColumnRenamed("node", "class"), ["class"], "left").withColumn(
+            "component", F.coalesce("component", "class"))
 
     placed = grouped(shared.select("band", "bucket", "class", "n_shingles"), groups)
     split = placed.groupBy("band", "bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
@@ -226,8 +226,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFr
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFrame:
     """One document of each group, that with the smallest doc_id, with its columns as they
     are. Of rows that repeat both doc_id and text, one stays."""
-    copies = near_duplicates(docs, size, percent).where("NOT kept").select("doc_id", "text_hash").distinct()
-    hashed = free_name(docs.columns, "text_hash")
-    named = docs.withColumn(hashed, F.xxhash64("text"))
-    same = named["doc_id"].eqNullSafe(copies["doc_id"]) & (named[hashed] == copies["text_hash"])
-    return named.join(copies, same, "left_anti").dropDuplicates(["doc_id", hashed]).drop(hashed)
+    # One column for both steps, so that they share one shuffle of the texts. Unlike plain
+    # columns, structs with nulls in the same places are equal.
+    key = free_name(docs.columns, "row_key")
+    copies = near_duplicates(docs, size, percent).where("NOT kept").select(F.struct("doc_id", "text_hash").alias(key)).distinct()
+    named = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    return named.join(copies, key, "left_anti").dropDuplicates([key]).drop(key)
