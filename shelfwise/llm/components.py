@@ -28,14 +28,17 @@ def _star(edges: DataFrame) -> DataFrame:
 
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is linked to, for all nodes with an
-    edge. ``edges`` has the columns ``a`` and ``b``; loops and repeated edges do no harm,
+    edge. ``edges`` is a saved table with the columns ``a`` and ``b``; loops and repeated edges do no harm,
     edges with a null end are left out."""
+    def fitting(df: DataFrame, n: int) -> DataFrame:
+        return df.coalesce(1 + n // EDGES_PER_TASK)
+
     def settled(df: DataFrame) -> tuple[DataFrame, tuple]:
         df = pinned(df.where("a > b").distinct())
         state = tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        return df.coalesce(1 + state[0] // EDGES_PER_TASK), state
+        return fitting(df, state[0]), state
 
-    edges, state = settled(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+    edges, state = settled(fitting(edges, edges.count()).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     while state[0]:
         both = edges.selectExpr("a node", "b other").union(edges.selectExpr("b node", "a other"))
         large = _star(both).where("other > node").selectExpr("other a", "smallest b").distinct()
