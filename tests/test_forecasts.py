@@ -4,6 +4,7 @@ import math
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.models import forest, outlook
 from shelfwise.models.persistence import fingerprint
@@ -113,6 +114,18 @@ def test_the_forest_trains_on_the_reported_vectors(spark, tmp_path, history):
     assert {r.features[2] for r in own.collect()} == {1000.0}
 
 
+def test_no_task_trains_on_too_many_rows(spark, tmp_path, history, monkeypatch):
+    rows = ml._split_rows(spark, save(spark, tmp_path, history)).coalesce(1).persist()
+    preparation = forest.fit_preparation(rows)
+    whole = forest.training_vectors(preparation, rows)
+    monkeypatch.setattr(forest, "ROWS_PER_TASK", 50)
+    spread = forest.training_vectors(preparation, rows)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(history) == 1200 and max(sizes) <= 51
+    assert sorted(map(str, spread.collect())) == sorted(map(str, whole.collect()))
+    rows.unpersist()
+
+
 def test_exported_predictions_read_back_exactly(spark, tmp_path, history):
     data = save(spark, tmp_path, history, stores=[(1, ' "A", b ', 5)])
     table = benchmarks.prediction_cache_benchmark(spark, data)
