@@ -10,7 +10,7 @@ from shelfwise.models import forest, outlook
 from shelfwise.models.persistence import fingerprint
 from shelfwise.plans import benchmarks, ml, pipeline
 from shelfwise.sources.schemas import DEPT_SALES, RAW_SCHEMAS, STORES, UNLABELLED_WEEKS, WEEKLY_CONTEXT
-from shelfwise.sources.tables import dataset_zone, read_csv
+from shelfwise.sources.tables import dataset_zone, read_csv, read_raw, write_csv
 
 FRIDAY = date(2023, 10, 27)
 
@@ -169,3 +169,12 @@ def test_csv_deliveries_may_differ_in_form(spark, tmp_path):
     (tmp_path / "stores" / "bad.csv").write_text("3,C,5\n")
     with pytest.raises(ValueError, match="no header line"):
         read_csv(spark, str(tmp_path / "stores"), RAW_SCHEMAS["stores"])
+
+
+def test_csv_deliveries_are_parsed_once(spark, tmp_path, history, monkeypatch):
+    raw, enrich, inputs = read_raw(spark, save(spark, tmp_path / "tables", history)).as_dict(), pipeline.enrich, []
+    for name in ("dept_sales", "weekly_context", "stores"):
+        write_csv(raw[name], f"{tmp_path}/csv/{name}")
+    monkeypatch.setattr(pipeline, "enrich", lambda *tables: inputs.extend(tables) or enrich(*tables))
+    assert pipeline.enrich_from_csv(spark, f"{tmp_path}/csv").count() == len(history)
+    assert len(inputs) == 3 and all(f.endswith(".parquet") for t in inputs for f in t.inputFiles())
