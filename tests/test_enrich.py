@@ -1,5 +1,8 @@
 from datetime import date
 
+from pyspark.sql import functions as F
+
+from shelfwise.operators import enrich as enriching
 from shelfwise.operators.enrich import enrich
 from shelfwise.sources.schemas import DEPT_SALES, STORES, WEEKLY_CONTEXT
 from tests.conftest import ts
@@ -100,3 +103,17 @@ def test_enrichment_names_missing_input_columns(spark):
     stores = spark.createDataFrame([], STORES)
     with pytest.raises(ValueError, match="dept, is_holiday, loaded_at, weekly_sales"):
         enrich(sales, context, stores)
+
+
+def test_large_tables_get_tasks_by_their_lines(spark, monkeypatch):
+    sales, context, stores = tables(
+        spark, [(s, d, FRI, 1.0 * d, False, ts(2022, 3, 5)) for s in range(1, 41) for d in range(100)] * 2,
+        [ctx(s, False, cpi=100.0 + s) for s in range(1, 41)], [(s, "A", 5) for s in range(1, 41)])
+    whole = enrich(sales, context, stores)
+    monkeypatch.setattr(enriching, "LINES_PER_TASK", 100)
+    spread = enrich(sales, context, stores)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) <= 200
+    assert spread.exceptAll(whole).count() == whole.exceptAll(spread).count() == 0
+    plan = spread._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 2 and "ShuffledHashJoin [store" in plan
