@@ -4,7 +4,7 @@ from shelfwise.plans.catalog import JOBS
 
 
 def test_catalog_lists_each_job_once():
-    assert len(JOBS) == len(set(JOBS.values())) == 65
+    assert len(JOBS) == len(set(JOBS.values())) == 68
 
 
 def test_runner_writes_a_job_result(spark, sf001, tmp_path):
