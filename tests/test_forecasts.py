@@ -126,6 +126,19 @@ def test_no_task_trains_on_too_many_rows(spark, tmp_path, history, monkeypatch):
     rows.unpersist()
 
 
+def test_training_rows_are_dealt_out_unsorted(spark, tmp_path, monkeypatch):
+    rows = ml._split_rows(spark, save(spark, tmp_path, [line(1, d, n, 1.0) for d in range(1, 9) for n in range(50)]))
+    rows = rows.withColumn("weekly_sales", F.monotonically_increasing_id().cast("double")).coalesce(1).persist()
+    monkeypatch.setattr(forest, "ROWS_PER_TASK", 50)
+    spread = forest.training_vectors(forest.fit_preparation(rows), rows).select("weekly_sales", F.spark_partition_id().alias("task"))
+    tasks = {}
+    for sales, task in spread.collect():
+        tasks.setdefault(task, []).append(sales)
+    assert len(tasks) >= 8 and sum(map(len, tasks.values())) == 400
+    assert all(own == sorted(own) for own in tasks.values())
+    rows.unpersist()
+
+
 def test_exported_predictions_read_back_exactly(spark, tmp_path, history):
     data = save(spark, tmp_path, history, stores=[(1, ' "A", b ', 5)])
     table = benchmarks.prediction_cache_benchmark(spark, data)
