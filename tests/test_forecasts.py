@@ -139,6 +139,15 @@ def test_training_rows_are_dealt_out_unsorted(spark, tmp_path, monkeypatch):
     rows.unpersist()
 
 
+def test_the_cache_benchmark_warms_up_on_the_copy(spark, tmp_path, history, monkeypatch):
+    copied, time_all = {}, benchmarks._time_all
+    monkeypatch.setattr(benchmarks, "_time_all", lambda label, e, queries: copied.update(
+        {label: e.storageLevel.useMemory}) or time_all(label, e, queries))
+    labels = [r.label for r in benchmarks.cache_timings(spark, save(spark, tmp_path, history)).collect()]
+    assert sorted(labels) == ["no_cache"] * 3 + ["with_cache"] * 3
+    assert copied == {"warm_up": True, "with_cache": True, "no_cache": False}
+
+
 def test_exported_predictions_read_back_exactly(spark, tmp_path, history):
     data = save(spark, tmp_path, history, stores=[(1, ' "A", b ', 5)])
     table = benchmarks.prediction_cache_benchmark(spark, data)
