@@ -148,6 +148,13 @@ def test_the_cache_benchmark_warms_up_on_the_copy(spark, tmp_path, history, monk
     assert copied == {"warm_up": True, "with_cache": True, "no_cache": False}
 
 
+def test_the_layout_by_store_is_made_from_the_first_copy(spark, tmp_path, history, monkeypatch):
+    sources, colocate = [], benchmarks.colocate
+    monkeypatch.setattr(benchmarks, "colocate", lambda df, *a: sources.append(df.storageLevel.useMemory) or colocate(df, *a))
+    assert benchmarks.layout_timings(spark, save(spark, tmp_path, history)).count() == 6
+    assert sources == [True]
+
+
 def test_exported_predictions_read_back_exactly(spark, tmp_path, history):
     data = save(spark, tmp_path, history, stores=[(1, ' "A", b ', 5)])
     table = benchmarks.prediction_cache_benchmark(spark, data)
