@@ -139,6 +139,16 @@ def test_training_rows_are_dealt_out_unsorted(spark, tmp_path, monkeypatch):
     rows.unpersist()
 
 
+def test_the_first_forecast_enriches_the_lines_once(spark, tmp_path, history, monkeypatch):
+    calls, split = [], ml._split
+    monkeypatch.setattr(ml, "_split", lambda *a: calls.append(a) or split(*a))
+    data = save(spark, tmp_path, history)
+    first = ml.predict_sales(spark, data)
+    assert len(calls) == 1
+    again = ml.predict_sales(spark, data)
+    assert first.exceptAll(again).count() == again.exceptAll(first).count() == 0 < first.count()
+
+
 def test_the_cache_benchmark_warms_up_on_the_copy(spark, tmp_path, history, monkeypatch):
     copied, time_all = {}, benchmarks._time_all
     monkeypatch.setattr(benchmarks, "_time_all", lambda label, e, queries: copied.update(
