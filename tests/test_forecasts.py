@@ -40,6 +40,20 @@ def test_department_weeks_add_up_distinct_lines(spark):
         (1, 1, week(0), 9.3, 1.0, "A"), (7, 1, week(1), 0.0, 0.0, None)]
 
 
+def test_sales_lines_are_added_up_once(spark, tmp_path, monkeypatch):
+    plans, write = [], ml.write_parquet
+
+    def watched(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, path)
+
+    monkeypatch.setattr(ml, "write_parquet", watched)
+    weeks = ml._department_weeks(spark, save(spark, tmp_path, [line(1, 1, 0, 2.0), line(1, 1, 0, 3.0), line(2, 1, 1, 4.0)]))
+    assert sorted((r.store, r.weekly_sales) for r in weeks.collect()) == [(1, 5.0), (2, 4.0)]
+    scans = [x for plan in plans for x in plan.split("\n") if "Scan parquet" in x and "loaded_at" in x]
+    assert len(scans) == 1
+
+
 def test_naive_forecast_uses_each_fallback(spark):
     weeks = spark.createDataFrame(
         [(1, 1, week(52), 10.0), (1, 1, week(60), 20.0), (2, 2, week(50), 40.0), (1, 1, week(0), 1.0), (2, 1, week(0), 2.0), (2, 3, week(38), 3.0),
